@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.session import ensure_checkpointing
-
 # Largest number of rows a join side may have to be broadcast. Sides here are
 # narrow (a file path and a time, or an id and a name), so this stays in the
 # low hundreds of megabytes.
@@ -19,12 +18,12 @@ def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
     The row count is measured, not estimated. Larger sides are returned unmarked so
     that Spark plans a shuffle join (with adaptive skew splitting). With
-    ``materialize`` the side is first written to the checkpoint folder, so the count
-    and the later join read one stored copy instead of recomputing it.
+    ``materialize`` the side is persisted (memory, spilling to disk) before counting,
+    so the count and the later join share one computation; a lost block is rebuilt
+    from its short lineage.
     """
     if materialize:
-        ensure_checkpointing(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
