@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.session import ensure_checkpointing
+
 # Largest number of rows a join side may have to be broadcast. Sides here are
 # narrow (a file path and a time, or an id and a name), so this stays in the
 # low hundreds of megabytes.
@@ -18,12 +20,15 @@ def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
     The row count is measured, not estimated. Larger sides are returned unmarked so
     that Spark plans a shuffle join (with adaptive skew splitting). With
-    ``materialize`` the side is persisted (memory, spilling to disk) before counting,
-    so the count and the later join share one computation; a lost block is rebuilt
-    from its short lineage.
+    ``materialize`` the side is computed once and written to the shared checkpoint
+    folder (``spark.checkpoint.dir``); the count and the later join both read that
+    copy, so nothing stays cached and a lost executor loses nothing.
     """
     if materialize:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        ensure_checkpointing(df.sparkSession)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = cached.checkpoint(eager=True)
+        cached.unpersist()
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Driver memory matters only when this process starts the JVM (local mode, tests).
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str | None = None, app_name: str = "usagelens",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -24,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "usagelens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

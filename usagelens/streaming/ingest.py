@@ -25,7 +25,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.session import ensure_checkpointing
 from usagelens.sources.catalog import register_table
 from usagelens.sources.csv_feeds import (
     feed_schema,
@@ -71,14 +70,6 @@ def ingest_feed(spark: SparkSession, feed: str, roots: Sequence[str], table_path
     return read_feed_table(spark, table_path, feed)
 
 
-def _table_exists(spark: SparkSession, table_path: str, feed: str) -> bool:
-    try:
-        spark.read.schema(_stored_schema(feed)).parquet(table_path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
                 table_name: str, days: Sequence[dt.date], listing: DataFrame | None = None) -> None:
     """Replace the rows of the given folder days with what their files hold now.
@@ -91,7 +82,7 @@ def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path
         return
     listing = listing if listing is not None else list_feed_files(spark, roots, feed)
     paths = [r.path for r in listing.where(F.col("folder_date").isin(days)).select("path").collect()]
-    existed = _table_exists(spark, table_path, feed)
+    existed = spark.catalog.tableExists(table_name)
     load_id = uuid.uuid4().hex
     if paths:
         _write(read_feed_files(spark, paths, feed), feed, table_path, load_id, whole=False)
@@ -117,41 +108,54 @@ def _empty_stale_partitions(spark: SparkSession, feed: str, table_path: str, tab
     spark.catalog.refreshTable(table_name)
 
 
-def _committed_listing(spark: SparkSession, state: str) -> DataFrame | None:
+def _committed(spark: SparkSession, state: str) -> tuple[int, DataFrame | None, tuple | None]:
+    """The last committed run: its number, its file listing and the listing's checksum."""
     try:
-        runs = spark.read.parquet(state)
+        commits = spark.read.parquet(f"{state}/commits")
     except AnalysisException:
-        return None
-    last = runs.agg(F.max("run")).first()[0]
+        return 0, None, None
+    last = commits.orderBy(F.col("run").desc()).first()
     if last is None:
-        return None
-    return runs.where(F.col("run") == last).select("path", "modified_at", "folder_date")
+        return 0, None, None
+    listing = spark.read.parquet(f"{state}/listing/run={last.run}")
+    return last.run, listing, (last.files, last.checksum)
+
+
+def _checksum(listing: DataFrame) -> tuple:
+    row = listing.agg(F.count("*").alias("files"),
+                      F.sum(F.xxhash64("path", "modified_at").cast("decimal(38,0)")).alias("checksum")).first()
+    return row.files, row.checksum
 
 
 def ingest_new_files(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
                      table_name: str, checkpoint: str) -> list[dt.date]:
     """One incremental run: take every file added, replaced or removed since the last run.
 
-    Progress is the file listing (path and modification time), taken once per run and
-    saved below ``checkpoint`` after the run's writes are done. A new or replaced file, whatever its
-    modification time, marks its folder day for reload; a run that stops early is
-    redone in full by the next, and since reloads overwrite whole partitions nothing
-    is lost or taken twice. Returns the folder days reloaded.
+    Progress is the file listing (path and modification time), saved below
+    ``checkpoint`` with a checksum once a run's writes are done. A run whose listing
+    has the committed checksum has nothing to do. Otherwise each new, replaced or
+    removed file, whatever its modification time, marks its folder day for reload;
+    a run that stops early is redone in full by the next, and since reloads overwrite
+    whole partitions nothing is lost or taken twice. Returns the folder days reloaded.
     """
-    state = f"{checkpoint.rstrip('/')}/files"
-    ensure_checkpointing(spark)
-    current = (list_feed_files(spark, roots, feed).select("path", "modified_at", "folder_date")
-               .checkpoint(eager=True))
-    seen = _committed_listing(spark, state)
+    state = f"{checkpoint.rstrip('/')}/state"
+    listing = list_feed_files(spark, roots, feed).select("path", "modified_at", "folder_date")
+    run, seen, seen_sum = _committed(spark, state)
+    current_sum = _checksum(listing)
+    if seen is not None and current_sum == seen_sum:
+        return []
+    run += 1
+    snapshot = f"{state}/listing/run={run}"
+    listing.write.mode("overwrite").parquet(snapshot)
+    current = spark.read.parquet(snapshot)
     if seen is None:
         touched = current
-        run = 1
     else:
         touched = (current.join(seen, ["path", "modified_at"], "left_anti")
                    .unionByName(seen.join(current.select("path"), "path", "left_anti")))
-        run = (spark.read.parquet(state).agg(F.max("run")).first()[0] or 0) + 1
     days = [r.folder_date for r in touched.select("folder_date").distinct().collect()]
-    if days:
-        reload_days(spark, feed, roots, table_path, table_name, days, listing=current)
-    current.write.mode("overwrite").parquet(f"{state}/run={run}")
+    reload_days(spark, feed, roots, table_path, table_name, days, listing=current)
+    files, checksum = _checksum(current)
+    (spark.createDataFrame([(run, files, checksum)], "run int, files long, checksum decimal(38,0)")
+     .write.mode("append").parquet(f"{state}/commits"))
     return sorted(days)
