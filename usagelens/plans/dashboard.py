@@ -289,3 +289,26 @@ def run_dashboard(spark: SparkSession, folder: str, output: str | None = None) -
                       saved_mapping(spark, folder))
     save_dashboard(board, output)
     return read_dashboard(spark, output)
+
+
+VISUAL_SQL = {
+    "kpi_active_users": KPI_ACTIVE_USERS_SQL, "kpi_credits": KPI_CREDITS_SQL,
+    "kpi_overage": KPI_OVERAGE_SQL, "kpi_messages": KPI_MESSAGES_SQL,
+    "daily_credits": DAILY_CREDITS_SQL, "top_credit_users": TOP_CREDIT_USERS_SQL,
+    "users_per_tier": USERS_PER_TIER_SQL, "kpi_chat_lines": KPI_CHAT_LINES_SQL,
+    "kpi_inline_lines": KPI_INLINE_LINES_SQL, "kpi_chat_messages": KPI_CHAT_MESSAGES_SQL,
+    "daily_code_lines": DAILY_CODE_LINES_SQL, "daily_inline_acceptance": DAILY_INLINE_ACCEPTANCE_SQL,
+    "top_code_users": TOP_CODE_USERS_SQL, "daily_overage": DAILY_OVERAGE_SQL,
+    "tier_average_credits": TIER_AVERAGE_CREDITS_SQL, "credit_detail": CREDIT_DETAIL_SQL,
+}
+
+
+def _long_form_sql(visual: Visual) -> str:
+    groups = "[" + ", ".join(f"CAST({g} AS VARCHAR)" for g in visual.groups) + "]::VARCHAR[]"
+    return " UNION ALL ".join(
+        f"SELECT '{visual.sheet}' AS sheet, '{visual.name}' AS visual, {groups} AS group_values, "
+        f"'{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM ({VISUAL_SQL[visual.name]}) v"
+        for m in visual.measures)
+
+
+DASHBOARD_SQL = "\nUNION ALL\n".join(_long_form_sql(v) for v in VISUALS)

@@ -96,14 +96,15 @@ def _empty_stale_partitions(spark: SparkSession, feed: str, table_path: str, tab
     stored = spark.read.schema(_stored_schema(feed)).parquet(table_path)
     stale = (stored.where(F.col("folder_date").isin(list(days)))
              .groupBy(*PARTITION_COLUMNS).agg(F.max(F.col(LOAD_ID) == load_id).alias("fresh"))
-             .where(~F.col("fresh") & F.col("report_date").isNotNull()).collect())
+             .where(~F.col("fresh")).collect())
     if not stale:
         return
     empty = spark.createDataFrame([], _stored_schema(feed))
     empty.select(*[c for c in _stored_order(feed) if c not in PARTITION_COLUMNS]) \
         .createOrReplaceTempView("usagelens_no_rows")
     for row in stale:
-        spark.sql(f"INSERT OVERWRITE TABLE {table_name} PARTITION (report_date = DATE'{row.report_date}', "
+        report_date = "NULL" if row.report_date is None else f"DATE'{row.report_date}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table_name} PARTITION (report_date = {report_date}, "
                   f"folder_date = DATE'{row.folder_date}') SELECT * FROM usagelens_no_rows")
     spark.catalog.refreshTable(table_name)
 
