@@ -138,11 +138,20 @@ def invalid_rows(activity: DataFrame, credits: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def quarantine(feed: DataFrame, date: Column, good_path: str, bad_path: str) -> None:
-    """Split one feed's rows into placeable rows and quarantined rows, written apart as Parquet."""
+def quarantine(feed: DataFrame, date: Column, path: str) -> None:
+    """Split one feed's rows into placeable and quarantined rows in one pass over the feed.
+
+    Rows land in ``path/status=good`` and ``path/status=invalid`` (the latter with a
+    ``reason``), replacing earlier contents.
+    """
     tagged = feed.withColumn("report_date", date).withColumn("reason", invalid_reason())
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(good_path)
-    tagged.where(F.col("reason").isNotNull()).drop("report_date").write.mode("overwrite").parquet(bad_path)
+    status = F.when(F.col("reason").isNull(), "good").otherwise("invalid").alias("status")
+    tagged.select("*", status).write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows written by :func:`quarantine`."""
+    return spark.read.parquet(path).where(F.col("status") == "invalid").drop("status")
 
 
 def region_usage(activity: DataFrame, credits: DataFrame) -> DataFrame:
@@ -242,16 +251,13 @@ def run_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
 def run_invalid_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine each feed's unplaceable rows below ``output`` (a new folder by default); read them back."""
     output = output or scratch_folder(spark, "quarantine")
-    activity, credits = live_activity(spark, folder), live_credits(spark, folder)
-    quarantine(activity, activity_date("date"), f"{output}/good/{ACTIVITY_FEED}",
-               f"{output}/invalid/{ACTIVITY_FEED}")
-    quarantine(credits, credit_date("date"), f"{output}/good/{CREDIT_FEED}",
-               f"{output}/invalid/{CREDIT_FEED}")
-    read = spark.read.parquet
-    return (read(f"{output}/invalid/{ACTIVITY_FEED}").select(
-                F.lit(ACTIVITY_FEED).alias("feed"), "file_path", "delivered_at", "date", "userid", "reason")
-            .unionByName(read(f"{output}/invalid/{CREDIT_FEED}").select(
-                F.lit(CREDIT_FEED).alias("feed"), "file_path", "delivered_at", "date", "userid", "reason")))
+    quarantine(live_activity(spark, folder), activity_date("date"), f"{output}/{ACTIVITY_FEED}")
+    quarantine(live_credits(spark, folder), credit_date("date"), f"{output}/{CREDIT_FEED}")
+    cols = ["file_path", "delivered_at", "date", "userid", "reason"]
+    return (quarantined(spark, f"{output}/{ACTIVITY_FEED}")
+            .select(F.lit(ACTIVITY_FEED).alias("feed"), *cols)
+            .unionByName(quarantined(spark, f"{output}/{CREDIT_FEED}")
+                         .select(F.lit(CREDIT_FEED).alias("feed"), *cols)))
 
 
 def run_region_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,13 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.sources.catalog import register_table
-from usagelens.sources.csv_feeds import (
-    feed_schema,
-    ingest_columns,
-    list_feed_files,
-    read_feed,
-    read_feed_files,
-)
+from usagelens.sources.csv_feeds import feed_schema, ingest_columns, list_feed_files, open_feed_files
 
 PARTITION_COLUMNS = ["report_date", "folder_date"]
 LOAD_ID = "load_id"
@@ -53,6 +47,15 @@ def read_feed_table(spark: SparkSession, table_path: str, feed: str) -> DataFram
     return spark.read.schema(_stored_schema(feed)).parquet(table_path).select(*ingest_columns(feed))
 
 
+def _write_files(spark: SparkSession, paths: Sequence[str], feed: str, table_path: str,
+                 load_id: str, whole: bool) -> None:
+    rows, release = open_feed_files(spark, paths, feed)
+    try:
+        _write(rows, feed, table_path, load_id, whole)
+    finally:
+        release()
+
+
 def _write(rows: DataFrame, feed: str, table_path: str, load_id: str, whole: bool) -> None:
     tagged = (rows.withColumn(LOAD_ID, F.lit(load_id)).select(*_stored_order(feed))
               .hint("rebalance", *PARTITION_COLUMNS))
@@ -65,7 +68,8 @@ def _write(rows: DataFrame, feed: str, table_path: str, load_id: str, whole: boo
 def ingest_feed(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
                 table_name: str) -> DataFrame:
     """Read every CSV file of ``feed`` below ``roots``, replace the table, register it, return it."""
-    _write(read_feed(spark, roots, feed), feed, table_path, uuid.uuid4().hex, whole=True)
+    paths = [r.path for r in list_feed_files(spark, roots, feed).select("path").collect()]
+    _write_files(spark, paths, feed, table_path, uuid.uuid4().hex, whole=True)
     register_table(spark, table_name, table_path, partitioned=True)
     return read_feed_table(spark, table_path, feed)
 
@@ -85,7 +89,7 @@ def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path
     existed = spark.catalog.tableExists(table_name)
     load_id = uuid.uuid4().hex
     if paths:
-        _write(read_feed_files(spark, paths, feed), feed, table_path, load_id, whole=False)
+        _write_files(spark, paths, feed, table_path, load_id, whole=False)
     register_table(spark, table_name, table_path, partitioned=True)
     if existed:
         _empty_stale_partitions(spark, feed, table_path, table_name, days, load_id)
@@ -132,23 +136,24 @@ def ingest_new_files(spark: SparkSession, feed: str, roots: Sequence[str], table
                      table_name: str, checkpoint: str) -> list[dt.date]:
     """One incremental run: take every file added, replaced or removed since the last run.
 
-    Progress is the file listing (path and modification time), saved below
-    ``checkpoint`` with a checksum once a run's writes are done. A run whose listing
-    has the committed checksum has nothing to do. Otherwise each new, replaced or
+    Each run stores its file listing (path and modification time) below
+    ``checkpoint``; the listing and its checksum count as progress only once the run's
+    writes are done and the run is recorded in the commit log. A run whose listing has
+    the committed checksum has nothing to do. Otherwise each new, replaced or
     removed file, whatever its modification time, marks its folder day for reload;
     a run that stops early is redone in full by the next, and since reloads overwrite
     whole partitions nothing is lost or taken twice. Returns the folder days reloaded.
     """
     state = f"{checkpoint.rstrip('/')}/state"
-    listing = list_feed_files(spark, roots, feed).select("path", "modified_at", "folder_date")
     run, seen, seen_sum = _committed(spark, state)
-    current_sum = _checksum(listing)
-    if seen is not None and current_sum == seen_sum:
-        return []
     run += 1
     snapshot = f"{state}/listing/run={run}"
-    listing.write.mode("overwrite").parquet(snapshot)
+    (list_feed_files(spark, roots, feed).select("path", "modified_at", "folder_date")
+     .write.mode("overwrite").parquet(snapshot))
     current = spark.read.parquet(snapshot)
+    files, checksum = _checksum(current)
+    if seen is not None and (files, checksum) == seen_sum:
+        return []
     if seen is None:
         touched = current
     else:
@@ -156,7 +161,6 @@ def ingest_new_files(spark: SparkSession, feed: str, roots: Sequence[str], table
                    .unionByName(seen.join(current.select("path"), "path", "left_anti")))
     days = [r.folder_date for r in touched.select("folder_date").distinct().collect()]
     reload_days(spark, feed, roots, table_path, table_name, days, listing=current)
-    files, checksum = _checksum(current)
     (spark.createDataFrame([(run, files, checksum)], "run int, files long, checksum decimal(38,0)")
      .write.mode("append").parquet(f"{state}/commits"))
     return sorted(days)
