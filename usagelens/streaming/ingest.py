@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.sources.catalog import register_table
+from usagelens.sources.catalog import register_table, same_place, table_location
 from usagelens.sources.csv_feeds import feed_schema, ingest_columns, list_feed_files, open_feed_files
 
 PARTITION_COLUMNS = ["report_date", "folder_date"]
@@ -86,30 +86,55 @@ def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path
         return
     listing = listing if listing is not None else list_feed_files(spark, roots, feed)
     paths = [r.path for r in listing.where(F.col("folder_date").isin(days)).select("path").collect()]
-    existed = spark.catalog.tableExists(table_name)
+    existed = (spark.catalog.tableExists(table_name)
+               and same_place(table_location(spark, table_name) or "", table_path))
     load_id = uuid.uuid4().hex
     if paths:
         _write_files(spark, paths, feed, table_path, load_id, whole=False)
-    register_table(spark, table_name, table_path, partitioned=True)
-    if existed:
-        _empty_stale_partitions(spark, feed, table_path, table_name, days, load_id)
+    if not existed:
+        register_table(spark, table_name, table_path, partitioned=True)
+        return
+    _sync_day_partitions(spark, feed, table_path, table_name, days, load_id)
 
 
-def _empty_stale_partitions(spark: SparkSession, feed: str, table_path: str, table_name: str,
-                            days: Sequence[dt.date], load_id: str) -> None:
-    stored = spark.read.schema(_stored_schema(feed)).parquet(table_path)
-    stale = (stored.where(F.col("folder_date").isin(list(days)))
-             .groupBy(*PARTITION_COLUMNS).agg(F.max(F.col(LOAD_ID) == load_id).alias("fresh"))
-             .where(~F.col("fresh")).collect())
-    if not stale:
-        return
-    empty = spark.createDataFrame([], _stored_schema(feed))
-    empty.select(*[c for c in _stored_order(feed) if c not in PARTITION_COLUMNS]) \
-        .createOrReplaceTempView("usagelens_no_rows")
-    for row in stale:
-        report_date = "NULL" if row.report_date is None else f"DATE'{row.report_date}'"
-        spark.sql(f"INSERT OVERWRITE TABLE {table_name} PARTITION (report_date = {report_date}, "
-                  f"folder_date = DATE'{row.folder_date}') SELECT * FROM usagelens_no_rows")
+def _day_partitions(spark: SparkSession, feed: str, table_path: str,
+                    days: Sequence[dt.date]) -> list:
+    """Each (report date, folder) partition of the given folder days, and whether this load wrote it.
+
+    Only those folders' files are listed and read, so the cost follows the days, not the table.
+    """
+    globs = [f"{table_path.rstrip('/')}/report_date=*/folder_date={day}" for day in days]
+    try:
+        stored = (spark.read.schema(_stored_schema(feed)).option("basePath", table_path)
+                  .parquet(*globs))
+    except AnalysisException:
+        return []
+    return stored.groupBy(*PARTITION_COLUMNS).agg(F.collect_set(LOAD_ID).alias("loads")).collect()
+
+
+def _partition_spec(report_date, folder_date) -> str:
+    report = "NULL" if report_date is None else f"DATE'{report_date}'"
+    return f"PARTITION (report_date = {report}, folder_date = DATE'{folder_date}')"
+
+
+def _sync_day_partitions(spark: SparkSession, feed: str, table_path: str, table_name: str,
+                         days: Sequence[dt.date], load_id: str) -> None:
+    """Register the partitions a reload wrote and empty those it no longer produces."""
+    parts = _day_partitions(spark, feed, table_path, days)
+    fresh = [p for p in parts if load_id in p.loads]
+    stale = [p for p in parts if load_id not in p.loads]
+    if any(p.report_date is None for p in fresh):
+        spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
+    elif fresh:
+        specs = " ".join(_partition_spec(p.report_date, p.folder_date) for p in fresh)
+        spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS {specs}")
+    if stale:
+        empty = spark.createDataFrame([], _stored_schema(feed))
+        empty.select(*[c for c in _stored_order(feed) if c not in PARTITION_COLUMNS]) \
+            .createOrReplaceTempView("usagelens_no_rows")
+        for p in stale:
+            spark.sql(f"INSERT OVERWRITE TABLE {table_name} {_partition_spec(p.report_date, p.folder_date)} "
+                      "SELECT * FROM usagelens_no_rows")
     spark.catalog.refreshTable(table_name)
 
 
