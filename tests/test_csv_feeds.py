@@ -112,3 +112,18 @@ def test_listing_reads_no_contents(spark, tmp_path):
 @pytest.mark.parametrize("feed", [ACTIVITY_FEED, CREDIT_FEED])
 def test_missing_root_reads_as_empty(spark, tmp_path, feed):
     assert read_feed(spark, [str(tmp_path / "absent")], feed).count() == 0
+
+
+def test_run_stopped_before_commit_is_redone_without_repeats(spark, tmp_path):
+    root, table, progress = str(tmp_path / "root"), str(tmp_path / "table"), str(tmp_path / "progress")
+    _activity_files(root)
+    ingest_new_files(spark, ACTIVITY_FEED, [root], table, "stop_test", progress)
+    _put(root, "by_user_analytic/us-east-1/2026/01/21/00/CLI_activity_20260121_000-00.csv",
+         [OLD, "01-21-2026,u7,3,3", "01-21-2026,u7,3,3"])
+    # A run that wrote the new day but stopped before recording its progress.
+    reload_days(spark, ACTIVITY_FEED, [root], table, "stop_test", [dt.date(2026, 1, 21)])
+    assert ingest_new_files(spark, ACTIVITY_FEED, [root], table, "stop_test", progress) == [
+        dt.date(2026, 1, 21)]
+    rows = read_feed_table(spark, table, ACTIVITY_FEED)
+    assert rows.where(F.col("userid") == "u7").count() == 2
+    assert rows.count() == 7
