@@ -127,3 +127,11 @@ def test_run_stopped_before_commit_is_redone_without_repeats(spark, tmp_path):
     rows = read_feed_table(spark, table, ACTIVITY_FEED)
     assert rows.where(F.col("userid") == "u7").count() == 2
     assert rows.count() == 7
+
+
+def test_reload_of_empty_days_before_any_table_is_a_no_op(spark, tmp_path):
+    root, table = str(tmp_path / "root"), str(tmp_path / "table")
+    os.makedirs(root)
+    reload_days(spark, ACTIVITY_FEED, [root], table, "empty_reload", [dt.date(2026, 1, 1)])
+    assert not spark.catalog.tableExists("empty_reload")
+    assert not os.path.exists(table)

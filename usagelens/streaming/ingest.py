@@ -92,7 +92,8 @@ def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path
     if paths:
         _write_files(spark, paths, feed, table_path, load_id, whole=False)
     if not existed:
-        register_table(spark, table_name, table_path, partitioned=True)
+        if paths:
+            register_table(spark, table_name, table_path, partitioned=True)
         return
     _sync_day_partitions(spark, feed, table_path, table_name, days, load_id)
 
