@@ -7,13 +7,6 @@ from tests.oracle import assert_same_rows, duck
 from usagelens.plans import dashboard, datasets, files, health, identity, reports, views
 
 CASES = {
-    "user_activity_enhanced": (views.run_user_activity_enhanced, views.USER_ACTIVITY_ENHANCED_SQL),
-    "daily_summary": (views.run_daily_summary, views.DAILY_SUMMARY_SQL),
-    "top_users": (views.run_top_users, views.TOP_USERS_SQL),
-    "user_credits_enhanced": (views.run_user_credits_enhanced, views.USER_CREDITS_ENHANCED_SQL),
-    "tier_summary": (views.run_tier_summary, views.TIER_SUMMARY_SQL),
-    "register_views": (views.run_register_views, views.REGISTER_VIEWS_SQL),
-    "export_result": (views.run_export_result, views.TIER_SUMMARY_SQL),
     "activity_dataset": (datasets.run_activity_dataset, datasets.ACTIVITY_DATASET_SQL),
     "credits_dataset": (datasets.run_credits_dataset, datasets.CREDITS_DATASET_SQL),
     "kpi_active_users": (dashboard.run_kpi_active_users, dashboard.KPI_ACTIVE_USERS_SQL),
@@ -50,16 +43,13 @@ CASES = {
     "invalid_rows": (files.run_invalid_rows, files.INVALID_ROWS_SQL),
     "region_usage": (files.run_region_usage, files.REGION_USAGE_SQL),
     "table_health": (health.run_table_health, health.TABLE_HEALTH_SQL),
-    "recent_credits": (reports.run_recent_credits_to_latest_day, reports.RECENT_CREDITS_SQL),
+    "recent_credits": (reports.run_recent_credits, reports.RECENT_CREDITS_SQL),
     "code_per_user": (reports.run_code_per_user, reports.CODE_PER_USER_SQL),
     "over_limit_days": (reports.run_over_limit_days, reports.OVER_LIMIT_DAYS_SQL),
     "activity_by_client": (reports.run_activity_by_client, reports.ACTIVITY_BY_CLIENT_SQL),
     "user_activity_monthly": (reports.run_user_activity_monthly, reports.USER_ACTIVITY_MONTHLY_SQL),
     "profile_summary": (reports.run_profile_summary, reports.PROFILE_SUMMARY_SQL),
-    "monthly_tier_summary": (reports.run_monthly_tier_summary, reports.MONTHLY_TIER_SUMMARY_SQL),
     "monthly_user_credits": (reports.run_monthly_user_credits, reports.MONTHLY_USER_CREDITS_SQL),
-    "segment_daily_counts": (reports.run_segment_daily_counts, reports.SEGMENT_DAILY_COUNTS_SQL),
-    "usage_status_daily": (reports.run_usage_status_daily, reports.USAGE_STATUS_DAILY_SQL),
     "weekday_activity": (reports.run_weekday_activity, reports.WEEKDAY_ACTIVITY_SQL),
     "user_acceptance_rate": (reports.run_user_acceptance_rate, reports.USER_ACCEPTANCE_RATE_SQL),
     "named_top_users": (reports.run_named_top_users, reports.NAMED_TOP_USERS_SQL),

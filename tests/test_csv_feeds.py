@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from usagelens.schemas import ACTIVITY_FEED, CREDIT_FEED
@@ -110,8 +111,36 @@ def test_listing_reads_no_contents(spark, tmp_path):
 
 
 @pytest.mark.parametrize("feed", [ACTIVITY_FEED, CREDIT_FEED])
-def test_missing_root_reads_as_empty(spark, tmp_path, feed):
-    assert read_feed(spark, [str(tmp_path / "absent")], feed).count() == 0
+def test_missing_root_raises(spark, tmp_path, feed):
+    with pytest.raises(AnalysisException):
+        read_feed(spark, [str(tmp_path / "absent")], feed)
+
+
+def test_unreachable_root_leaves_the_table_as_it_was(spark, tmp_path):
+    root, table, progress = str(tmp_path / "root"), str(tmp_path / "table"), str(tmp_path / "progress")
+    _activity_files(root)
+    ingest_new_files(spark, ACTIVITY_FEED, [root], table, "away_test", progress)
+    before = read_feed_table(spark, table, ACTIVITY_FEED).count()
+    roots = [root, str(tmp_path / "absent")]
+    with pytest.raises(AnalysisException):
+        ingest_new_files(spark, ACTIVITY_FEED, roots, table, "away_test", progress)
+    with pytest.raises(AnalysisException):
+        ingest_feed(spark, ACTIVITY_FEED, roots, table, "away_test")
+    with pytest.raises(AnalysisException):
+        reload_days(spark, ACTIVITY_FEED, roots, table, "away_test", [dt.date(2026, 1, 14)])
+    assert before and read_feed_table(spark, table, ACTIVITY_FEED).count() == before
+
+
+def test_headers_are_found_however_files_are_packed(spark, tmp_path):
+    root = str(tmp_path / "root")
+    _activity_files(root)
+    rows = read_feed(spark, [root], ACTIVITY_FEED)
+    expected = sorted(map(_key, read_feed(spark, [root], ACTIVITY_FEED).collect()))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted(map(_key, rows.select("*").collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
 def test_run_stopped_before_commit_is_redone_without_repeats(spark, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import data_folder
 from tests.test_against_sql import CASES
+from usagelens.plans import views
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -21,14 +22,12 @@ def test_queries_run_without_python(spark, name):
 
 
 def test_live_rows_semi_join_is_broadcast(spark):
-    run, _ = CASES["daily_summary"]
-    plan = _plan(run(spark, data_folder("sf0.001")))
+    plan = _plan(views.run_daily_summary(spark, data_folder("sf0.001")))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
 def test_top_k_avoids_a_global_sort(spark):
-    run, _ = CASES["top_users"]
-    assert "TakeOrderedAndProject" in _plan(run(spark, data_folder("sf0.001")))
+    assert "TakeOrderedAndProject" in _plan(views.run_top_users(spark, data_folder("sf0.001")))
 
 
 def test_scan_reads_only_needed_columns(spark):

@@ -24,8 +24,8 @@ def clean_id(raw: ColumnOrName) -> Column:
 
     Inner characters stay: ``' "x"'`` cleans to ``'"x'``. NULL stays NULL.
     """
-    no_quotes = F.regexp_replace(_col(raw), r'^"+|"+$', "")
-    return F.regexp_replace(no_quotes, r"(?U)^\s+|\s+$", "")
+    no_quotes = F.regexp_replace(_col(raw), r'^"+|"+\z', "")
+    return F.regexp_replace(no_quotes, r"(?U)^\s+|\s+\z", "")
 
 
 def first_non_empty(*candidates: ColumnOrName) -> Column:

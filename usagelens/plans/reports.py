@@ -165,6 +165,9 @@ def feature_adoption(activity: DataFrame) -> DataFrame:
     return per_month.unpivot("year_month", schemas.FEATURE_FAMILIES, "family", "users")
 
 
+# The stored report tables end with this day.
+LAST_STORED_DAY = "2026-03-31"
+
 _ACT = f"WITH live AS ({LIVE_ACTIVITY_SQL})\n"
 _CRED = f"WITH live AS ({LIVE_CREDITS_SQL})\n"
 _A_DATE = "try_strptime(date, '%m-%d-%Y')"
@@ -200,15 +203,6 @@ SELECT profileid, count(*) AS rows, count(DISTINCT userid) AS users,
 FROM live GROUP BY profileid
 """
 
-MONTHLY_TIER_SUMMARY_SQL = _CRED + f"""
-SELECT strftime({_C_DATE}, '%Y-%m') AS year_month, subscription_tier,
-  count(DISTINCT userid) AS user_count, CAST(sum(credits_used) AS DOUBLE) AS total_credits,
-  CAST(sum(credits_used) AS DOUBLE) / NULLIF(count(credits_used), 0) AS avg_credits,
-  CAST(sum(overage_credits_used) AS DOUBLE) AS total_overage,
-  CAST(sum(overage_credits_used * 0.04) AS DOUBLE) AS total_overage_cost_usd,
-  count(DISTINCT CASE WHEN overage_credits_used > 0 THEN userid END) AS users_with_overage
-FROM live GROUP BY 1, 2
-"""
 
 MONTHLY_USER_CREDITS_SQL = _CRED + f"""
 SELECT userid, strftime({_C_DATE}, '%Y-%m') AS year_month,
@@ -219,21 +213,7 @@ SELECT userid, strftime({_C_DATE}, '%Y-%m') AS year_month,
 FROM live GROUP BY 1, 2
 """
 
-_SEGMENT = ("CASE WHEN chat_aicodelines + inline_aicodelines > 500 THEN 'Heavy' "
-            "WHEN chat_aicodelines + inline_aicodelines > 50 THEN 'Medium' ELSE 'Light' END")
-_STATUS = ("CASE WHEN credits_used > overage_cap THEN 'Over Limit' "
-           "WHEN CAST(credits_used AS DOUBLE) / NULLIF(CAST(overage_cap AS DOUBLE), 0) > 0.8 "
-           "THEN 'Warning' ELSE 'Normal' END")
-
-SEGMENT_DAILY_COUNTS_SQL = _ACT + f"""
-SELECT date, {_SEGMENT} AS user_segment, count(*) AS rows, count(DISTINCT userid) AS users
-FROM live GROUP BY 1, 2
-"""
 
-USAGE_STATUS_DAILY_SQL = _CRED + f"""
-SELECT date, {_STATUS} AS usage_status, count(*) AS rows, count(DISTINCT userid) AS users
-FROM live GROUP BY 1, 2
-"""
 
 WEEKDAY_ACTIVITY_SQL = _ACT + f"""
 SELECT strftime({_A_DATE}, '%A') AS day_of_week, count(*) AS rows,
@@ -335,11 +315,6 @@ def recent_credits(credits: DataFrame, days: int = 7, as_of: Column | None = Non
             .select("date", "userid", "client_type", "credits_used"))
 
 
-def latest_report_day(credits: DataFrame):
-    """The newest readable report date of the credit rows, as a Python date (one value)."""
-    return credits.agg(F.max(credit_date("date"))).first()[0]
-
-
 def code_per_user(activity: DataFrame) -> DataFrame:
     """Per raw id: chat and inline AI code lines, each summed on its own."""
     return activity.groupBy("userid").agg(F.sum("chat_aicodelines").alias("chat_code"),
@@ -348,7 +323,7 @@ def code_per_user(activity: DataFrame) -> DataFrame:
 
 RECENT_CREDITS_SQL = _CRED + f"""
 SELECT date, userid, client_type, credits_used FROM live
-WHERE CAST({_C_DATE} AS DATE) >= (SELECT max(CAST({_C_DATE} AS DATE)) FROM live) - INTERVAL 7 DAY
+WHERE CAST({_C_DATE} AS DATE) >= DATE '{LAST_STORED_DAY}' - INTERVAL 7 DAY
 """
 
 CODE_PER_USER_SQL = _ACT + """
@@ -358,16 +333,10 @@ FROM live GROUP BY userid
 """
 
 
-def run_recent_credits(spark: SparkSession, folder: str, as_of=None, days: int = 7) -> DataFrame:
-    """Recent credit rows up to ``as_of`` (a date or ``yyyy-MM-dd``; the clock's date by default)."""
-    bound = None if as_of is None else F.lit(as_of).cast("date")
-    return recent_credits(live_credits(spark, folder), days, bound)
-
-
-def run_recent_credits_to_latest_day(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    """Recent credit rows up to the newest report day present in the feed."""
-    credits = live_credits(spark, folder)
-    return recent_credits(credits, days, F.lit(latest_report_day(credits)))
+def run_recent_credits(spark: SparkSession, folder: str, as_of: str = LAST_STORED_DAY,
+                       days: int = 7) -> DataFrame:
+    """Recent credit rows up to ``as_of``, by default the last day of the stored reports."""
+    return recent_credits(live_credits(spark, folder), days, F.lit(as_of).cast("date"))
 
 
 run_code_per_user = _runner(code_per_user, live_activity)

@@ -59,10 +59,8 @@ def _write_files(spark: SparkSession, paths: Sequence[str], feed: str, table_pat
 def _write(rows: DataFrame, feed: str, table_path: str, load_id: str, whole: bool) -> None:
     tagged = (rows.withColumn(LOAD_ID, F.lit(load_id)).select(*_stored_order(feed))
               .hint("rebalance", *PARTITION_COLUMNS))
-    writer = tagged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-    if not whole:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path)
+    (tagged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+     .option("partitionOverwriteMode", "static" if whole else "dynamic").parquet(table_path))
 
 
 def ingest_feed(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
