@@ -158,7 +158,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
     plan = mix_plan(sized_rows(docs, seed))
     keyed = with_sampling_keys(docs.select(*docs.columns), seed)
-    return (with_copies(keyed, plan)
+    return (with_copies(keyed, plan).filter(F.col("copies") > 0)
             .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns))
 
