@@ -148,6 +148,20 @@ def test_secrets_match_regular_expressions(spark):
         assert [(s.start, kinds.index(s.kind), s.end) for s in found[doc_id]] == sorted(spans)
 
 
+def test_secret_digest_counts_kinds_and_hashes_basic_spans(spark):
+    # Made-up credentials: two assignments, a hexadecimal number and a code-host key.
+    hexa, key = "0123456789ab" * 2, "ghp_" + "Zz9" * 12
+    text = f"é token=abcdef secret: {hexa} {key}"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in secrets.secret_digest(docs).collect()}
+    base = "assign:2:14,assign:15:47,hex:23:47"
+    assert (rows[1].n_assign, rows[1].n_access, rows[1].n_hex) == (2, 0, 1)
+    assert rows[1].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+    assert rows[1].spans == f"{base},code_host:48:88"
+    assert (rows[2].n_assign, rows[2].spans) == (0, "")
+    assert rows[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
 def test_base_scores_follow_from_counts(stored_docs):
     words = {r.doc_id: r.text.encode().lower().split() + [None] for r in stored_docs.collect()}
     counts = Counter(w for i, ws in words.items() if zlib.crc32(str(i).encode()) % 10 for w in ws)

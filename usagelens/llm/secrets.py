@@ -178,11 +178,12 @@ def secret_digest(docs: DataFrame) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"], s["end"])), ",")
-    base = F.filter("spans", lambda s: s["kind"].isin(*[rule.kind for rule in BASE_RULES]))
-    counts = [F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    def of_kinds(*kinds: str):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
     return find_secrets(docs).select(
-        "doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
+        "doc_id", *counts, F.sha2(joined(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
 
 
