@@ -123,15 +123,17 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
         first_tags.select(F.col("key").alias("next_key"), F.col("tag").alias("next_tag")),
         "next_key")
     signed = with_signature(rows, "text", "signature")
-    before = signed.join(following.hint("merge"), "key").alias("before")
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    # Only the part that stays in the edited text travels to the next document.
+    before = signed.join(following.hint("merge"), "key").select(
+        "doc_id", "signature", "tag", "next_key", "next_tag", n_chars.alias("n_chars"),
+        half.alias("half"), F.left(F.col("text"), n_chars - half).alias("start")).alias("before")
     pairs = before.join(
         signed.alias("after"), (F.col("before.next_key") == F.col("after.key"))
         & (F.col("before.next_tag").bitwiseXOR(F.col("after.tag")) == 0))
-    n_chars = F.length("before.text")
-    half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.left(F.col("before.text"), n_chars - half),
-                      F.left(F.col("after.text"), half))
-    pairs = pairs.select("before.doc_id", n_chars.cast("long").alias("n_chars"),
+    edited = F.concat("before.start", F.left(F.col("after.text"), F.col("before.half")))
+    pairs = pairs.select("before.doc_id", F.col("before.n_chars").cast("long").alias("n_chars"),
                          edited.alias("edited"), "before.signature",
                          F.col("after.signature").alias("after_signature"),
                          F.col("after.doc_id").alias("next_id"), F.col("before.tag").alias("text_hash"))
