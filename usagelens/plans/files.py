@@ -139,27 +139,29 @@ def invalid_rows(activity: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def quarantine(feed: DataFrame, date: Column, path: str) -> None:
-    """Split one feed's rows into placeable and quarantined rows in one pass over the feed.
+    """Write the rows of one feed that cannot be placed, with their ``reason``, to a table of their own.
 
-    Rows land in ``path/status=good`` and ``path/status=invalid`` (the latter with a
-    ``reason``), replacing earlier contents.
+    Earlier contents of ``path`` are replaced. Good rows are not copied.
     """
     tagged = feed.withColumn("report_date", date).withColumn("reason", invalid_reason())
-    status = F.when(F.col("reason").isNull(), "good").otherwise("invalid").alias("status")
-    tagged.select("*", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
 
 
 def quarantined(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows written by :func:`quarantine`."""
-    return spark.read.parquet(path).where(F.col("status") == "invalid").drop("status")
+    return spark.read.parquet(path)
 
 
 def region_usage(activity: DataFrame, credits: DataFrame) -> DataFrame:
-    """Per feed and region (second path segment): rows, distinct users and distinct files."""
+    """Per feed and region (second path segment): rows, distinct users and distinct files.
+
+    Two distinct counts copy every row they read, so rows are first reduced to one per file and user.
+    """
     rows = (activity.select(F.lit(ACTIVITY_FEED).alias("feed"), "userid", "file_path")
             .unionByName(credits.select(F.lit(CREDIT_FEED).alias("feed"), "userid", "file_path")))
-    return rows.groupBy("feed", path_segment(F.col("file_path"), 1).alias("region")).agg(
-        F.count("*").alias("rows"), F.count_distinct("userid").alias("users"),
+    per_user = rows.groupBy("feed", "file_path", "userid").agg(F.count("*").alias("user_rows"))
+    return per_user.groupBy("feed", path_segment(F.col("file_path"), 1).alias("region")).agg(
+        F.sum("user_rows").alias("rows"), F.count_distinct("userid").alias("users"),
         F.count_distinct("file_path").alias("files"))
 
 
