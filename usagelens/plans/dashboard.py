@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.functions import activity_date, credit_date, exact_avg, money_sum
@@ -166,9 +166,30 @@ VISUALS = [
 ]
 
 
+def _stored_rollup(feed: DataFrame, name: str, keys: list[str], sums: list[str],
+                   *others: Column) -> DataFrame:
+    """Sums per key under the names of their columns, written once and read back."""
+    folder = scratch_folder(feed.sparkSession, name)
+    feed.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *others).write.parquet(folder)
+    return feed.sparkSession.read.parquet(folder)
+
+
 def dashboard(activity: DataFrame, credits: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every visual in long form: ``(sheet, visual, group_values, measure, value)``."""
-    parts = [long_form(v.build(activity, credits, mapping), v.sheet, v.name, v.groups, v.measures)
+    """Every visual in long form: ``(sheet, visual, group_values, measure, value)``.
+
+    Sums, maxima and distinct users are the same over a rollup as over its rows, so each feed is
+    read once for them. Only averages per row read the credit rows themselves.
+    """
+    daily_activity = _stored_rollup(
+        activity, "activity-rollup", ["date", "userid"],
+        ["chat_aicodelines", "inline_aicodelines", "chat_messagessent", "inline_acceptancecount",
+         "inline_suggestionscount"])
+    credit_rollup = _stored_rollup(
+        credits, "credit-rollup", ["date", "userid", "subscription_tier", "client_type"],
+        ["credits_used", "overage_credits_used", "total_messages"],
+        F.max("overage_cap").alias("overage_cap"))
+    parts = [long_form(v.build(daily_activity, credits if v.name == "tier_average_credits" else
+                               credit_rollup, mapping), v.sheet, v.name, v.groups, v.measures)
              for v in VISUALS]
     result = parts[0]
     for part in parts[1:]:
