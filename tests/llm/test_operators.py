@@ -90,6 +90,19 @@ def test_near_duplicates_match_all_pairs(stored_docs):
         assert (row.component_id, row.n_shingles) == (lowest[row.doc_id], len(sets[row.doc_id]))
 
 
+def test_near_copies_among_null_and_shared_ids(spark):
+    # Made-up texts: near copies without ids, and two unlike texts under one id.
+    near, other = PROSE.replace("word5 ", "other "), " ".join(f"else{i}" for i in range(90))
+    rows = [(None, PROSE), (None, near), (None, other), (7, f"{other} end"), (7, "one two"), (8, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.n_shingles, r.doc_id or 0, r.component_id or 0, r.kept)
+                   for r in minhash_dedup.near_duplicates(docs).collect())
+    assert [f for f in found if f[1] == 7] == [(1, 7, 7, True), (87, 7, 0, False)]
+    assert sum(f[3] for f in found) == 3
+    texts = [r.text for r in minhash_dedup.without_near_duplicates(docs).collect()]
+    assert len(texts) == 3 and {"one two", other} < set(texts)
+
+
 def test_mix_meets_targets_and_repeats_itself(stored_docs):
     first = mixing.mix_report(stored_docs).toPandas()
     sources = first.groupby("source").agg({"taken": "sum", "target": "max", "source_size": "max"})

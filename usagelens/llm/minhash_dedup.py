@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.components import connected_components
-from usagelens.llm.storage import stored
+from usagelens.llm.storage import numbered, stored
 from usagelens.llm.words import mixed, shingle_set, text_bytes
 from usagelens.operators.sizing import bounded_side
 
@@ -54,19 +54,19 @@ def _signatures(shingle_words: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch["key"], batch["text"]):
+            for key, doc_id, text in zip(batch["key"], batch["id"], batch["text"]):
                 shingles = shingle_set(text, shingle_words)
                 if not len(shingles):
-                    rows.append((key, 0, None, None, None, None))
+                    rows.append((key, doc_id, 0, None, None, None, None))
                     continue
                 least = minima(shingles)
                 # Two independent sums over the set name it: equal sets, equal names.
                 name = (int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)),
                         int(mixed(~shingles).sum(dtype=np.uint64).view(np.int64)))
-                rows.append((key, len(shingles), *name, band_keys(least).view(np.int64),
+                rows.append((key, doc_id, len(shingles), *name, band_keys(least).view(np.int64),
                              (least & np.uint32(255)).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["key", "n_shingles", "set_a", "set_b", "bands",
-                                              "signature"])
+            yield pd.DataFrame(rows, columns=["key", "id", "n_shingles", "set_a", "set_b",
+                                              "bands", "signature"])
     return sign
 
 
@@ -136,8 +136,9 @@ class _Corpus:
         return pairs
 
     def _shingles(self, keys: DataFrame) -> DataFrame:
-        texts = self.texts.join(bounded_side(keys.distinct()), "key", "left_semi")
-        return stored(texts.dropDuplicates(["key"]).mapInPandas(
+        texts = self.texts.select("key", "text").join(
+            bounded_side(keys.distinct()), "key", "left_semi")
+        return stored(texts.mapInPandas(
             _shingle_blobs(self.shingle_words), "key long, shingles binary"), "shingles")
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -187,48 +188,60 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.col("key").alias("u"), "v").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    percent: int = LIKENESS_PERCENT) -> DataFrame:
+def _grouped(rows: DataFrame, shingle_words: int = SHINGLE_WORDS,
+             percent: int = LIKENESS_PERCENT) -> DataFrame:
+    """:func:`near_duplicates` of numbered rows, with their ``_row``."""
+    texts = rows.select(F.col("_row").alias("key"), F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
+                        text_bytes())
+    signed = stored(texts.mapInPandas(
+        _signatures(shingle_words), "key long, id long, n_shingles long, set_a long, set_b long, "
+        "bands array<long>, signature binary"), "signatures")
+    name, row = ["set_a", "set_b"], F.struct("id", "key")
+    sets = stored(signed.filter("n_shingles > 0").groupBy(*name).agg(
+        F.min(row).alias("first"), F.first("bands").alias("bands"),
+        F.first("signature").alias("signature")).select(*name, "first.*", "bands", "signature"),
+        "shingle-sets")
+    corpus = _Corpus(texts, sets, shingle_words, percent)
+    buckets = sets.select("key", F.explode("bands").alias("bucket"))
+    links = corpus.links(_star_pairs(buckets))
+    more = corpus.links_between_components(buckets, connected_components(links))
+    labels = stored(connected_components(links.union(more)), "components")
+    # Components are named by row numbers; the row with the smallest id stands for each.
+    firsts = stored(labels.join(sets.select("key", "id"), F.col("node") == F.col("key"))
+                    .groupBy("component").agg(F.min(row).alias("first")), "first-rows")
+    labels = labels.join(bounded_side(firsts), "component").select("node", "first")
+    named = (sets.join(labels, sets["key"] == labels["node"], "left")
+             .select(*name, F.coalesce("first", row).alias("first")))
+    return (signed.select("key", "id", "n_shingles", *name).join(named, name, "left")
+            .withColumn("first", F.coalesce("first", row))
+            .select(F.col("key").alias("_row"), F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
+                    "n_shingles", F.nullif("first.id", F.lit(NO_ID)).alias("component_id"),
+                    (F.col("key") == F.col("first.key")).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Group documents that are linked by near-equal sets of word shingles.
 
-    Returns ``doc_id, n_shingles, component_id, kept``. Two documents are linked when their sets
-    share at least ``percent`` of their union. ``component_id`` is the smallest id that a
-    document reaches over links, and that document is kept. Texts shorter than a shingle count
-    as one; null or blank texts have no shingles and no links. A null id is below all others.
+    Returns ``doc_id, n_shingles, component_id, kept`` for each row. Two documents are linked when
+    their sets of ``shingle_words`` words share at least ``percent`` of their union.
+    ``component_id`` is the smallest id that a document reaches over links, and one row with that
+    id is kept. Texts shorter than a shingle count as one; null or blank texts have no shingles
+    and no links. A null id is below all others. Rows are told apart by a number of their own, so
+    ids may be null or repeated.
 
     Documents with equal sets are merged first, so thousands of copies are one entry. Candidate
     pairs come from equal bands of minima, and full sets confirm every link. At first members of
     a bucket meet only its least one, which joins large groups of near copies. What stayed
     outside of them is then compared with all of the bucket, so no link is lost.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), text_bytes())
-    signed = stored(texts.mapInPandas(
-        _signatures(shingle_words), "key long, n_shingles long, set_a long, set_b long, "
-        "bands array<long>, signature binary"), "signatures")
-    name = ["set_a", "set_b"]
-    sets = stored(signed.filter("n_shingles > 0").groupBy(*name).agg(
-        F.min("key").alias("key"), F.first("bands").alias("bands"),
-        F.first("signature").alias("signature")), "shingle-sets")
-    corpus = _Corpus(texts, sets, shingle_words, percent)
-    buckets = sets.select("key", F.explode("bands").alias("bucket"))
-    links = corpus.links(_star_pairs(buckets))
-    more = corpus.links_between_components(buckets, connected_components(links))
-    labels = connected_components(links.union(more))
-    named = (sets.select(*name, "key").join(labels, sets["key"] == labels["node"], "left")
-             .select(*name, F.coalesce("component", "key").alias("component")))
-    component = F.coalesce("component", "key")
-    return (signed.select("key", "n_shingles", *name).join(named, name, "left")
-            .select(F.nullif("key", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-                    F.nullif(component, F.lit(NO_ID)).alias("component_id"),
-                    (F.col("key") == component).alias("kept")))
+    return _grouped(numbered(docs.select("doc_id", "text")), **options).drop("_row")
 
 
 def without_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs`` whose document is kept by :func:`near_duplicates`."""
-    dropped = near_duplicates(docs, **options).filter(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"))
-    dropped = bounded_side(stored(dropped, "near-copies"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """The rows of ``docs`` that are kept by :func:`near_duplicates`."""
+    rows = numbered(docs)
+    dropped = stored(_grouped(rows, **options).filter(~F.col("kept")).select("_row"), "near-copies")
+    return rows.join(bounded_side(dropped), "_row", "left_anti").drop("_row")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

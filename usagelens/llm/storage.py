@@ -5,6 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.session import scratch_folder
 
@@ -19,6 +20,15 @@ def stored(df: DataFrame, name: str, *partitioned: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with a unique number for each, ``_row``.
+
+    Ids may be null or shared by several rows; the number tells rows apart. It is read from the
+    stored copy, as numbers made anew by every scan could differ.
+    """
+    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def shared_mount(spark: SparkSession, name: str) -> str:
     """A new folder path on shared storage that tasks open as ordinary files.
 
