@@ -7,9 +7,8 @@ storage and read again by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from usagelens.llm.exact_dedup import exact_duplicates
+from usagelens.llm.exact_dedup import without_exact_duplicates
 from usagelens.llm.minhash_dedup import without_near_duplicates
 from usagelens.llm.mixing import mixed_documents
 from usagelens.llm.packing import pack
@@ -24,9 +23,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    dropped = exact_duplicates(docs).filter(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return without_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm.storage import stored
+from usagelens.llm.storage import numbered, stored
 
 # Distinct texts that one bucket of the index may hold before it is split.
 BUCKET_CAPACITY = 100_000
@@ -81,5 +81,16 @@ def exact_duplicates(docs: DataFrame, key_bits: int = 64,
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each distinct text: that with the largest ``doc_id``.
+
+    Rows that share this id as well are told apart by a number of their own.
+    """
+    rows = numbered(docs)
+    dropped = (exact_duplicates(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+               .filter(~F.col("kept")).select("doc_id._row"))
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
+
+
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
