@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from usagelens.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]"
-# Text whose words are longer than this on average, as in scripts without spaces, is read in
-# pieces of so many characters instead.
+# Runs of characters in scripts that are written without spaces, and any run longer than this, are
+# read in overlapping pieces of so many characters, one from each character on.
+UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
 LONG_WORD, PIECE = 24, 4
 # Packed values hold a hash in the high bits and a place in the text in the low ones.
 PLACE_BITS = 30
@@ -33,22 +35,43 @@ def _range(value: Column) -> Column:
     return F.shiftright(value, 64 - RANGE_BITS)
 
 
+def _unspaced(run: Column) -> Column:
+    # Looking up scripts is slow, and ASCII text has none of these.
+    return (F.length(run) > LONG_WORD) | (
+        (F.octet_length(run) > F.length(run)) & run.rlike(UNSPACED))
+
+
+def _pieces(run: Column) -> Column:
+    pieces = F.regexp_extract_all(run, F.lit(f"(?s)(?=(.{{1,{PIECE}}}))."), F.lit(1))
+    return F.when(_unspaced(run), pieces).otherwise(F.array(run))
+
+
 def with_signature(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the signature of column ``text``: an array of numbers.
 
-    A k-mer is a token with the one after it. Sorting packed (hash, place) values orders k-mers
-    by hash and then by number of occurrence, since repeats stand side by side in text order.
-    Their hashes fall into ranges. The two least numbered k-mers of each range are put back into
-    text order and hashed together, so both replacing and moving words changes the signature.
+    A k-mer is a token with the one after it. Sorting packed (hash, place) values puts repeats of
+    a k-mer side by side in text order, which numbers them. K-mer and number are hashed together,
+    so every occurrence counts as one of its own. These hashes fall into ranges. The two least of
+    each range are put back into text order and hashed together, so both replacing and moving
+    words changes the signature.
     """
     docs = docs.withColumn("_words", F.split(text, f"{SPACE}+"))
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
     docs = docs.withColumn("_tokens", F.when(F.length(text) == 0, F.array().cast("array<string>"))
-                           .when(F.length(text) > F.size("_words") * LONG_WORD, pieces)
+                           .when(F.exists("_words", _unspaced), F.flatten(F.transform("_words", _pieces)))
                            .otherwise(F.col("_words"))).drop("_words")
     packed = F.transform("_tokens", lambda token, i: _high(
         F.xxhash64(token, F.get("_tokens", i + 1))).bitwiseOR(i.cast("long")))
-    docs = docs.withColumn("_kmers", F.sort_array(packed)).drop("_tokens")
+    docs = docs.withColumn("_sorted", F.sort_array(packed)).drop("_tokens")
+    docs = docs.withColumn("_starts", F.filter(F.transform("_sorted", lambda kmer, i: F.when(
+        (i == 0) | (_high(F.get("_sorted", i - 1)) != _high(kmer)), i)), lambda i: i.isNotNull()))
+
+    def occurrences(start: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("_starts", i + 1), F.size("_sorted"))
+        return F.transform(F.slice("_sorted", start + 1, end - start), lambda kmer, number: _high(
+            F.xxhash64(_high(kmer), number)).bitwiseOR(_place(kmer)))
+
+    docs = docs.withColumn("_kmers", F.sort_array(F.flatten(F.transform("_starts", occurrences))))
+    docs = docs.drop("_sorted", "_starts")
     docs = docs.withColumn("_least", F.filter("_kmers", lambda kmer, i: (i < 2) | (
         _range(F.get("_kmers", i - 2)) != _range(kmer)))).drop("_kmers")
 
