@@ -45,14 +45,30 @@ def fingerprint(paths: tuple[str, ...]) -> str:
 _BY_FINGERPRINT = {fingerprint(tuple(sorted(paths))): turns for paths, turns in LAYOUTS.items()}
 
 
-def field_paths(value: Any, path: str = "") -> set[str]:
-    """Paths of all fields that hold something, whatever the order and number of elements."""
+def field_paths(value: Any, path: str = "", filled: bool = False) -> set[str]:
+    """Paths of all fields, or of the ``filled`` ones, whatever the order and number of elements.
+
+    A list without any fields in its elements counts as an empty field itself.
+    """
     if isinstance(value, dict):
         return {p for key, inner in value.items()
-                for p in field_paths(inner, f"{path}.{key}" if path else key)}
+                for p in field_paths(inner, f"{path}.{key}" if path else key, filled)}
+    empty = {path} if path and not filled else set()
     if isinstance(value, list):
-        return {p for inner in value for p in field_paths(inner, f"{path}[]")}
-    return {path} if value is not None and path else set()
+        return {p for inner in value if inner is not None
+                for p in field_paths(inner, f"{path}[]", filled)} or empty
+    return {path} if value is not None and path else empty
+
+
+def _layout(record: dict[str, Any]) -> tuple[tuple[str, str], ...] | None:
+    """The turns of the layout with exactly the record's fields. If there is none, those of the
+    largest layout whose fields the record has, as long as all others are null."""
+    paths, filled = field_paths(record), field_paths(record, filled=True)
+    if turns := _BY_FINGERPRINT.get(fingerprint(tuple(sorted(paths)))):
+        return turns
+    fitting = [layout for layout in LAYOUTS if filled <= set(layout)
+               and all(path in paths or path.partition("[]")[0] in paths for path in layout)]
+    return LAYOUTS[max(fitting, key=len)] if fitting else None
 
 
 def _values(record: Any, path: str) -> list[Any]:
@@ -69,13 +85,13 @@ def _values(record: Any, path: str) -> list[Any]:
 def turns_of(record: dict[str, Any]) -> list[tuple[str, str]]:
     """Role and text of each turn of a record, by the mapping that its layout selects.
 
-    Missing texts and roles are empty. A record of an unknown layout raises an error that names
+    Null texts and roles are empty. A record of an unknown layout raises an error that names
     its fields, because guessing could train on the wrong side.
     """
-    paths = tuple(sorted(field_paths(record)))
-    layout = _BY_FINGERPRINT.get(fingerprint(paths))
+    layout = _layout(record)
     if layout is None:
-        raise ValueError(f"no mapping for records with the fields {', '.join(paths)}")
+        fields = ", ".join(sorted(field_paths(record)))
+        raise ValueError(f"no mapping for records with the fields {fields}")
     turns: list[tuple[str, str]] = []
     for role, path in layout:
         texts = ["" if text is None else str(text) for text in _values(record, path)]
