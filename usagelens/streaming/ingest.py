@@ -10,7 +10,8 @@ partition's rows into files of the advisory size, splitting a large day into sev
 files, so small report files do not turn into many small Parquet files.
 
 Every write is an overwrite of whole partitions, so repeating any step gives the same
-table. Each reload tags its rows with a load id; a (report date, folder) partition of
+table. Columns of the files that the feed doesn't declare are stored in the map
+``other_fields``. Each reload tags its rows with a load id; a (report date, folder) partition of
 a reloaded folder that the new files no longer produce still carries an older id and
 is emptied, so removed rows do not linger.
 """
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.sources.catalog import register_table, same_place, table_location
-from usagelens.sources.csv_feeds import feed_schema, ingest_columns, list_feed_files, open_feed_files
+from usagelens.sources.csv_feeds import (OTHER_FIELDS, OTHER_FIELDS_TYPE, feed_schema,
+                                         ingest_columns, list_feed_files, open_feed_files)
 
 PARTITION_COLUMNS = ["report_date", "folder_date"]
 LOAD_ID = "load_id"
@@ -34,12 +36,12 @@ LOAD_ID = "load_id"
 
 def _stored_schema(feed: str):
     schema = feed_schema(feed)
-    return schema.add(LOAD_ID, "string")
+    return schema.add(LOAD_ID, "string").add(OTHER_FIELDS, OTHER_FIELDS_TYPE)
 
 
 def _stored_order(feed: str) -> list[str]:
     cols = [c for c in ingest_columns(feed) if c not in PARTITION_COLUMNS]
-    return cols + [LOAD_ID] + PARTITION_COLUMNS
+    return cols + [LOAD_ID, OTHER_FIELDS] + PARTITION_COLUMNS
 
 
 def read_feed_table(spark: SparkSession, table_path: str, feed: str) -> DataFrame:
@@ -47,6 +49,12 @@ def read_feed_table(spark: SparkSession, table_path: str, feed: str) -> DataFram
     return spark.read.schema(_stored_schema(feed)).parquet(table_path).select(*ingest_columns(feed))
 
 
+def _add_other_fields(spark: SparkSession, table_name: str) -> None:
+    """Add the map of undeclared columns to a table that was registered without it."""
+    if OTHER_FIELDS not in spark.table(table_name).columns:
+        spark.sql(f"ALTER TABLE {table_name} ADD COLUMNS ({OTHER_FIELDS} MAP<STRING, STRING>)")
+
+
 def _write_files(spark: SparkSession, paths: Sequence[str], feed: str, table_path: str,
                  load_id: str, whole: bool) -> None:
     rows, release = open_feed_files(spark, paths, feed)
@@ -69,6 +77,7 @@ def ingest_feed(spark: SparkSession, feed: str, roots: Sequence[str], table_path
     paths = [r.path for r in list_feed_files(spark, roots, feed).select("path").collect()]
     _write_files(spark, paths, feed, table_path, uuid.uuid4().hex, whole=True)
     register_table(spark, table_name, table_path, partitioned=True)
+    _add_other_fields(spark, table_name)
     return read_feed_table(spark, table_path, feed)
 
 
@@ -93,6 +102,7 @@ def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path
         if paths:
             register_table(spark, table_name, table_path, partitioned=True)
         return
+    _add_other_fields(spark, table_name)
     _sync_day_partitions(spark, feed, table_path, table_name, days, load_id)
 
 
