@@ -82,6 +82,7 @@ ACTIVITY_INGEST_EXTRAS = ["report_date", "region", "client_type", "folder_date",
 CREDIT_INGEST_EXTRAS = ["report_date", "region", "folder_date", "file_path"]
 
 FEED_COLUMNS = {ACTIVITY_FEED: ACTIVITY_COLUMNS, CREDIT_FEED: CREDIT_COLUMNS}
+FEED_NAMES = {ACTIVITY_FEED: ACTIVITY_NAMES, CREDIT_FEED: CREDIT_NAMES}
 
 # Date form of each feed's `date` column.
 DATE_FORMATS = {ACTIVITY_FEED: "MM-dd-yyyy", CREDIT_FEED: "yyyy-MM-dd"}

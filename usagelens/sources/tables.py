@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators.versions import live_rows
@@ -31,3 +34,10 @@ def live_credits(spark: SparkSession, folder: str) -> DataFrame:
 def saved_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The id-to-name mapping saved by an earlier run."""
     return read_table(spark, folder, SAVED_MAPPING)
+
+
+def local_rows(spark: SparkSession, schema: pa.Schema, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows of the driver as a table. Sent through Arrow, they need no Python worker."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema)]
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=schema))

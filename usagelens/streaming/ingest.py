@@ -9,192 +9,199 @@ Rows are rebalanced by partition before writing: adaptive execution gathers each
 partition's rows into files of the advisory size, splitting a large day into several
 files, so small report files do not turn into many small Parquet files.
 
-Every write is an overwrite of whole partitions, so repeating any step gives the same
-table. Columns of the files that the feed doesn't declare are stored in the map
-``other_fields``. Each reload tags its rows with a load id; a (report date, folder) partition of
-a reloaded folder that the new files no longer produce still carries an older id and
-is emptied, so removed rows do not linger.
+Every write is an overwrite of whole partitions through the registered table, so repeating
+any step gives the same table and Spark registers new partitions itself. The write also
+reports which partitions it filled: others of a reloaded folder are emptied, so removed rows
+do not linger. Headers that no one declared become text columns of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from usagelens.sources.catalog import register_table, same_place, table_location
-from usagelens.sources.csv_feeds import (OTHER_FIELDS, OTHER_FIELDS_TYPE, feed_schema,
-                                         ingest_columns, list_feed_files, open_feed_files)
+from usagelens.sources.catalog import quoted, same_place, table_location
+from usagelens.sources.csv_feeds import feed_schema, ingest_columns, list_feed_files, open_feed
+from usagelens.sources.tables import local_rows
 
 PARTITION_COLUMNS = ["report_date", "folder_date"]
-LOAD_ID = "load_id"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Writes to a table take the overwrite mode from the session, not from an option.
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Adaptive execution would drop a write without rows together with the partitions it observed.
+WRITE_SETTINGS = {"spark.sql.adaptive.optimizer.excludedRules":
+                  "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"}
 
-def _stored_schema(feed: str):
-    schema = feed_schema(feed)
-    return schema.add(LOAD_ID, "string").add(OTHER_FIELDS, OTHER_FIELDS_TYPE)
+Columns = Sequence[tuple[str, T.DataType]]
 
 
-def _stored_order(feed: str) -> list[str]:
-    cols = [c for c in ingest_columns(feed) if c not in PARTITION_COLUMNS]
-    return cols + [LOAD_ID, OTHER_FIELDS] + PARTITION_COLUMNS
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_feed_table(spark: SparkSession, table_path: str, feed: str) -> DataFrame:
     """An ingested feed table, in the feed's declared column order."""
-    return spark.read.schema(_stored_schema(feed)).parquet(table_path).select(*ingest_columns(feed))
+    return spark.read.schema(feed_schema(feed)).parquet(table_path).select(*ingest_columns(feed))
+
 
+def _registered(spark: SparkSession, name: str, path: str) -> bool:
+    return (spark.catalog.tableExists(name)
+            and same_place(table_location(spark, name) or "", path))
 
-def _add_other_fields(spark: SparkSession, table_name: str) -> None:
-    """Add the map of undeclared columns to a table that was registered without it."""
-    if OTHER_FIELDS not in spark.table(table_name).columns:
-        spark.sql(f"ALTER TABLE {table_name} ADD COLUMNS ({OTHER_FIELDS} MAP<STRING, STRING>)")
 
+def _ensure_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                  registered: bool) -> list[str]:
+    """Register the table over ``path`` with at least the columns of ``schema``; return all columns.
 
-def _write_files(spark: SparkSession, paths: Sequence[str], feed: str, table_path: str,
-                 load_id: str, whole: bool) -> None:
-    rows, release = open_feed_files(spark, paths, feed)
+    A table of this name at another place is re-created here; its files stay.
+    """
+    if not registered:
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name.split('.')[0])}")
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {quoted(name)} ({columns}) USING PARQUET "
+                  f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'")
+    columns = spark.table(name).columns
+    gained = [f for f in schema if f.name not in columns]
+    if gained:
+        added = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in gained)
+        spark.sql(f"ALTER TABLE {quoted(name)} ADD COLUMNS ({added})")
+        columns = spark.table(name).columns
+    return columns
+
+
+def _load(spark: SparkSession, feed: str, folders: Sequence[str], table_path: str, table_name: str,
+          declared: Columns | None, registered: bool, whole: bool) -> set[tuple[str | None, str | None]]:
+    """Overwrite the partitions that the folders' files fill, or the whole table; name those filled."""
+    stored = spark.table(table_name).columns if registered else []
+    opened = open_feed(spark, folders, feed, declared, stored)
     try:
-        _write(rows, feed, table_path, load_id, whole)
+        columns = _ensure_table(spark, table_name, table_path, opened.rows.schema, registered)
+        filled = Observation()
+        dates = F.struct(*[F.col(c).cast("string").alias(c) for c in PARTITION_COLUMNS])
+        rows = opened.rows.observe(filled, F.collect_set(dates).alias("partitions"))
+        present = set(rows.columns)
+        rows = rows.selectExpr(*[quoted(c) if c in present else f"NULL AS {quoted(c)}" for c in columns])
+        with _settings(spark, WRITE_SETTINGS | {OVERWRITE_MODE: "static" if whole else "dynamic"}):
+            rows.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(table_name, overwrite=True)
     finally:
-        release()
-
-
-def _write(rows: DataFrame, feed: str, table_path: str, load_id: str, whole: bool) -> None:
-    tagged = (rows.withColumn(LOAD_ID, F.lit(load_id)).select(*_stored_order(feed))
-              .hint("rebalance", *PARTITION_COLUMNS))
-    (tagged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-     .option("partitionOverwriteMode", "static" if whole else "dynamic").parquet(table_path))
+        opened.release()
+    return {(p[0], p[1]) for p in filled.get["partitions"] or []}
 
 
 def ingest_feed(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
-                table_name: str) -> DataFrame:
-    """Read every CSV file of ``feed`` below ``roots``, replace the table, register it, return it."""
-    paths = [r.path for r in list_feed_files(spark, roots, feed).select("path").collect()]
-    _write_files(spark, paths, feed, table_path, uuid.uuid4().hex, whole=True)
-    register_table(spark, table_name, table_path, partitioned=True)
-    _add_other_fields(spark, table_name)
+                table_name: str, declared: Columns | None = None) -> DataFrame:
+    """Read every CSV file of ``feed`` below ``roots``, replace the table, register it, return it.
+
+    The result has the feed's own columns; ``spark.table(table_name)`` also has those that the
+    files added. ``declared`` replaces the feed's list of typed columns.
+    """
+    _load(spark, feed, roots, table_path, table_name, declared,
+          _registered(spark, table_name, table_path), whole=True)
     return read_feed_table(spark, table_path, feed)
 
 
+def _folders(listing: DataFrame) -> DataFrame:
+    """One row per folder that holds files: how many, and a checksum of their names and times."""
+    return (listing.groupBy(F.regexp_replace("path", r"/[^/]*$", "").alias("folder"), "folder_date")
+            .agg(F.count("*").alias("files"),
+                 F.sum(F.xxhash64("path", "modified_at").cast("decimal(38,0)")).alias("checksum")))
+
+
 def reload_days(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
-                table_name: str, days: Sequence[dt.date], listing: DataFrame | None = None) -> None:
+                table_name: str, days: Sequence[dt.date], declared: Columns | None = None) -> None:
     """Replace the rows of the given folder days with what their files hold now.
 
     Only partitions of those folders are rewritten; every other partition's files stay
-    as they are. ``listing`` (from :func:`list_feed_files`) saves listing the roots again.
+    as they are.
     """
     days = sorted(set(days))
-    if not days:
+    listing = list_feed_files(spark, roots, feed).where(F.col("folder_date").isin(days))
+    folders = [row.folder for row in _folders(listing).collect()] if days else []
+    _reload(spark, feed, folders, table_path, table_name, days, declared)
+
+
+def _reload(spark: SparkSession, feed: str, folders: Sequence[str], table_path: str, table_name: str,
+            days: Sequence[dt.date], declared: Columns | None) -> None:
+    """Reload the given days, whose files now lie in ``folders``."""
+    old = set()
+    registered = _registered(spark, table_name, table_path)
+    if registered:
+        for day in days:
+            parts = spark.sql(f"SHOW PARTITIONS {quoted(table_name)} PARTITION (folder_date = DATE'{day}')")
+            old |= {tuple(value.split("=")[1] for value in row.partition.split("/"))
+                    for row in parts.collect()}
+    filled = _load(spark, feed, folders, table_path, table_name, declared, registered,
+                   whole=False) if folders else set()
+    stale = old - {tuple(value or NO_DATE for value in part) for part in filled}
+    if not stale:
         return
-    listing = listing if listing is not None else list_feed_files(spark, roots, feed)
-    paths = [r.path for r in listing.where(F.col("folder_date").isin(days)).select("path").collect()]
-    existed = (spark.catalog.tableExists(table_name)
-               and same_place(table_location(spark, table_name) or "", table_path))
-    load_id = uuid.uuid4().hex
-    if paths:
-        _write_files(spark, paths, feed, table_path, load_id, whole=False)
-    if not existed:
-        if paths:
-            register_table(spark, table_name, table_path, partitioned=True)
-        return
-    _add_other_fields(spark, table_name)
-    _sync_day_partitions(spark, feed, table_path, table_name, days, load_id)
+    stored = [f for f in spark.table(table_name).schema if f.name not in PARTITION_COLUMNS]
+    spark.createDataFrame([], T.StructType(stored)).createOrReplaceTempView("usagelens_no_rows")
+    for report_date, folder_date in sorted(stale):
+        report = "NULL" if report_date == NO_DATE else f"DATE'{report_date}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {quoted(table_name)} PARTITION (report_date = {report}, "
+                  f"folder_date = DATE'{folder_date}') SELECT * FROM usagelens_no_rows")
 
 
-def _day_partitions(spark: SparkSession, feed: str, table_path: str,
-                    days: Sequence[dt.date]) -> list:
-    """Each (report date, folder) partition of the given folder days, and whether this load wrote it.
+PROGRESS_SCHEMA = pa.schema({"run": pa.int32(), "folder": pa.string(), "folder_date": pa.date32(),
+                             "files": pa.int64(), "checksum": pa.decimal128(38, 0)})
 
-    Only those folders' files are listed and read, so the cost follows the days, not the table.
-    """
-    globs = [f"{table_path.rstrip('/')}/report_date=*/folder_date={day}" for day in days]
-    try:
-        stored = (spark.read.schema(_stored_schema(feed)).option("basePath", table_path)
-                  .parquet(*globs))
-    except AnalysisException:
-        return []
-    return stored.groupBy(*PARTITION_COLUMNS).agg(F.collect_set(LOAD_ID).alias("loads")).collect()
-
-
-def _partition_spec(report_date, folder_date) -> str:
-    report = "NULL" if report_date is None else f"DATE'{report_date}'"
-    return f"PARTITION (report_date = {report}, folder_date = DATE'{folder_date}')"
-
-
-def _sync_day_partitions(spark: SparkSession, feed: str, table_path: str, table_name: str,
-                         days: Sequence[dt.date], load_id: str) -> None:
-    """Register the partitions a reload wrote and empty those it no longer produces."""
-    parts = _day_partitions(spark, feed, table_path, days)
-    fresh = [p for p in parts if load_id in p.loads]
-    stale = [p for p in parts if load_id not in p.loads]
-    if any(p.report_date is None for p in fresh):
-        spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
-    elif fresh:
-        specs = " ".join(_partition_spec(p.report_date, p.folder_date) for p in fresh)
-        spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS {specs}")
-    if stale:
-        empty = spark.createDataFrame([], _stored_schema(feed))
-        empty.select(*[c for c in _stored_order(feed) if c not in PARTITION_COLUMNS]) \
-            .createOrReplaceTempView("usagelens_no_rows")
-        for p in stale:
-            spark.sql(f"INSERT OVERWRITE TABLE {table_name} {_partition_spec(p.report_date, p.folder_date)} "
-                      "SELECT * FROM usagelens_no_rows")
-    spark.catalog.refreshTable(table_name)
-
-
-def _committed(spark: SparkSession, state: str) -> tuple[int, DataFrame | None, tuple | None]:
-    """The last committed run: its number, its file listing and the listing's checksum."""
+
+def _progress(spark: SparkSession, path: str) -> tuple[int, dict[str, tuple]]:
+    """The last finished run, and each folder's state after it."""
     try:
-        commits = spark.read.parquet(f"{state}/commits")
+        saved = spark.read.schema(local_rows(spark, PROGRESS_SCHEMA, []).schema).parquet(path)
     except AnalysisException:
-        return 0, None, None
-    last = commits.orderBy(F.col("run").desc()).first()
-    if last is None:
-        return 0, None, None
-    listing = spark.read.parquet(f"{state}/listing/run={last.run}")
-    return last.run, listing, (last.files, last.checksum)
-
-
-def _checksum(listing: DataFrame) -> tuple:
-    row = listing.agg(F.count("*").alias("files"),
-                      F.sum(F.xxhash64("path", "modified_at").cast("decimal(38,0)")).alias("checksum")).first()
-    return row.files, row.checksum
+        return 0, {}
+    rows = (saved.groupBy("folder")
+            .agg(F.max(F.struct("run", "folder_date", "files", "checksum")).alias("last"))
+            .select("folder", "last.*").collect())
+    return (max((row.run for row in rows), default=0),
+            {row.folder: (row.folder_date, row.files, row.checksum) for row in rows if row.files})
 
 
 def ingest_new_files(spark: SparkSession, feed: str, roots: Sequence[str], table_path: str,
-                     table_name: str, checkpoint: str) -> list[dt.date]:
+                     table_name: str, checkpoint: str, declared: Columns | None = None) -> list[dt.date]:
     """One incremental run: take every file added, replaced or removed since the last run.
 
-    Each run stores its file listing (path and modification time) below
-    ``checkpoint``; the listing and its checksum count as progress only once the run's
-    writes are done and the run is recorded in the commit log. A run whose listing has
-    the committed checksum has nothing to do. Otherwise each new, replaced or
-    removed file, whatever its modification time, marks its folder day for reload;
-    a run that stops early is redone in full by the next, and since reloads overwrite
-    whole partitions nothing is lost or taken twice. Returns the folder days reloaded.
+    Progress below ``checkpoint`` is a row for each folder that changed in a run: how many files
+    it held and a checksum of their names and modification times. A folder that differs from its
+    last row, whatever the age of its files, has its day reloaded. The driver compares
+    folders, of which there are few for each day, not files.
+
+    The run's rows are written in one file after its data. A run that stops early is therefore
+    redone in full by the next, and since reloads overwrite whole partitions nothing is lost or
+    taken twice. Returns the folder days reloaded.
     """
-    state = f"{checkpoint.rstrip('/')}/state"
-    run, seen, seen_sum = _committed(spark, state)
-    run += 1
-    snapshot = f"{state}/listing/run={run}"
-    (list_feed_files(spark, roots, feed).select("path", "modified_at", "folder_date")
-     .write.mode("overwrite").parquet(snapshot))
-    current = spark.read.parquet(snapshot)
-    files, checksum = _checksum(current)
-    if seen is not None and (files, checksum) == seen_sum:
+    state = f"{checkpoint.rstrip('/')}/folders"
+    now = {row.folder: (row.folder_date, row.files, row.checksum)
+           for row in _folders(list_feed_files(spark, roots, feed)).collect()}
+    run, seen = _progress(spark, state)
+    changed = sorted(f for f in now.keys() | seen.keys() if now.get(f) != seen.get(f))
+    if not changed:
         return []
-    if seen is None:
-        touched = current
-    else:
-        touched = (current.join(seen, ["path", "modified_at"], "left_anti")
-                   .unionByName(seen.join(current.select("path"), "path", "left_anti")))
-    days = [r.folder_date for r in touched.select("folder_date").distinct().collect()]
-    reload_days(spark, feed, roots, table_path, table_name, days, listing=current)
-    (spark.createDataFrame([(run, files, checksum)], "run int, files long, checksum decimal(38,0)")
-     .write.mode("append").parquet(f"{state}/commits"))
-    return sorted(days)
+    days = sorted({(now.get(f) or seen[f])[0] for f in changed})
+    _reload(spark, feed, sorted(f for f, (day, *_) in now.items() if day in days), table_path, table_name,
+            days, declared)
+    rows = [(run + 1, f, *now.get(f, (seen.get(f, (None,))[0], 0, None))) for f in changed]
+    local_rows(spark, PROGRESS_SCHEMA, rows).coalesce(1).write.mode("append").parquet(state)
+    return days
