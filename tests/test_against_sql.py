@@ -4,7 +4,8 @@ import pytest
 
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duck
-from usagelens.plans import dashboard, datasets, files, health, identity, reports, views
+from usagelens.plans import (billing, custom_visuals, dashboard, datasets, files, health, identity, people,
+                             reports, views)
 
 CASES = {
     "activity_dataset": (datasets.run_activity_dataset, datasets.ACTIVITY_DATASET_SQL),
@@ -56,6 +57,12 @@ CASES = {
     "credits_by_client_type": (reports.run_credits_by_client_type, reports.CREDITS_BY_CLIENT_TYPE_SQL),
     "tier_changes": (reports.run_tier_changes, reports.TIER_CHANGES_SQL),
     "feature_adoption": (reports.run_feature_adoption, reports.FEATURE_ADOPTION_SQL),
+    "active_user_trend": (people.run_active_user_trend, people.ACTIVE_USER_TREND_SQL),
+    "user_retention": (people.run_user_retention, people.USER_RETENTION_SQL),
+    "credits_per_code_line": (people.run_credits_per_code_line, people.CREDITS_PER_CODE_LINE_SQL),
+    "bill_corrections": (billing.run_bill_corrections, billing.BILL_CORRECTIONS_SQL),
+    "custom_visuals": (custom_visuals.run_custom_visuals, custom_visuals.CUSTOM_VISUALS_SQL),
+    "credit_outliers": (billing.run_credit_outliers, billing.CREDIT_OUTLIERS_SQL),
 }
 
 

@@ -28,6 +28,14 @@ def clean_id(raw: ColumnOrName) -> Column:
     return F.regexp_replace(no_quotes, r"(?U)^\s+|\s+\z", "")
 
 
+def bare_id(raw: ColumnOrName) -> Column:
+    """Strip outer double quotes and Unicode white space in whatever order they stand.
+
+    An id that is NULL or leaves nothing is NULL. Case and inner characters stay.
+    """
+    return F.nullif(F.regexp_replace(_col(raw), r'(?U)^[\s"]+|[\s"]+\z', ""), F.lit(""))
+
+
 def first_non_empty(*candidates: ColumnOrName) -> Column:
     """The first candidate that is neither NULL nor the empty string (outer spaces count)."""
     return F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in candidates])
