@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.storage import as_text, with_long_ids
+
 START, END = "<|im_start|>", "<|im_end|>"
 ASSISTANT = "assistant"
 # Records with these field paths hold these turns. A turn is a role, or the path of one, and the
@@ -149,9 +151,10 @@ def format_records(records: DataFrame) -> DataFrame:
     A record may be a whole conversation or one turn of it. The text of a conversation is that of
     its records in the order of ``turn``. Spans count code points from the start of the record.
     """
-    return records.select("conv_id", "turn", "record").mapInPandas(
-        _formatted, "conv_id long, turn long, formatted string, "
-        "loss_spans array<struct<start long, end long>>")
+    ids = "conv_id", "turn"
+    return with_long_ids(records.select(*map(as_text, ids), "record").mapInPandas(
+        _formatted, "conv_id string, turn string, formatted string, "
+        "loss_spans array<struct<start long, end long>>"), *ids)
 
 
 class _Digest:
@@ -181,17 +184,15 @@ def _digested(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current: tuple[Any, _Digest] | None = None
     for batch in batches:
         rows = []
-        ids = batch["conv_id"].astype("Int64")
-        for conv_id, formatted, spans in zip(ids, batch["formatted"], batch["loss_spans"]):
-            conv_id = None if conv_id is pd.NA else int(conv_id)
+        for conv_id, formatted, spans in zip(batch["conv_id"], batch["formatted"], batch["loss_spans"]):
             if current is None or current[0] != conv_id:
                 if current:
                     rows.append(current[1].row(current[0]))
                 current = conv_id, _Digest()
             current[1].add(formatted, spans)
-        yield pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
+        yield pd.DataFrame(rows, columns=columns)
     if current:
-        yield pd.DataFrame([current[1].row(current[0])], columns=columns).astype({"conv_id": "Int64"})
+        yield pd.DataFrame([current[1].row(current[0])], columns=columns)
 
 
 def conversation_digest(turns: DataFrame) -> DataFrame:
@@ -205,6 +206,6 @@ def conversation_digest(turns: DataFrame) -> DataFrame:
     records = turns.select("conv_id", "turn", F.to_json(F.struct("role", "text")).alias("record"))
     formatted = format_records(records).repartition("conv_id").sortWithinPartitions(
         "conv_id", "turn", "formatted")
-    return formatted.select("conv_id", "formatted", "loss_spans").mapInPandas(
-        _digested, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-        "loss_sha256 string, formatted_chars long")
+    return with_long_ids(formatted.select(as_text("conv_id"), "formatted", "loss_spans").mapInPandas(
+        _digested, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, "
+        "loss_sha256 string, formatted_chars long"), "conv_id")

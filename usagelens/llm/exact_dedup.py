@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.storage import numbered, stored
+from usagelens.operators.sizing import bounded_side
 
 # Distinct texts that one bucket of the index may hold before it is split.
 BUCKET_CAPACITY = 100_000
@@ -55,20 +56,27 @@ def exact_duplicates(docs: DataFrame, key_bits: int = 64,
     below all others. Rows that repeat both id and text all carry the same result. Other
     columns of ``docs`` are ignored.
 
-    Equal texts are merged before they are shuffled, so a text that fills a third of the
-    table costs one row per task. Grouping by key and text compares bytes, and texts whose
-    keys collide stay apart as a chain of entries under one key. The index holds one entry for
-    each distinct text; each owner task writes the buckets of its key range. ``key_bits``
-    shortens the keys, which tests use to force collisions.
+    The index is built from keys alone: 64-bit hashes, of which those with several rows are
+    candidates. Only their texts are shuffled, merged beforehand inside each task, so that a text
+    which fills a third of the table costs one row per task. Grouping by key and text compares
+    bytes, and texts whose keys collide stay apart as a chain of entries under one key.
+    Each owner task writes the buckets of its key range, and the copies are read from there.
+    ``key_bits`` shortens the keys, which tests use to force collisions.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select("doc_id", text.alias("text")).withColumn(
         "key", F.xxhash64("text").bitwiseAND(F.lit(-1 << (64 - key_bits)).cast("long")))
-    entries = (keyed.groupBy("key", "text")
-               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    entries = with_buckets(stored(entries, "distinct-texts"), capacity)
-    index = stored(entries.repartition("bucket").sortWithinPartitions("bucket", "key"),
+    keys = stored(keyed.groupBy("key").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                  "text-keys")
+    single = F.col("group_size") == 1
+    candidates = bounded_side(keys.filter(~single).select("key"))
+    chains = (keyed.join(candidates, "key", "left_semi").groupBy("key", "text")
+              .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+              .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    # A key of one row has nothing to be compared with, so its entry needs no text.
+    entries = stored(keys.filter(single).withColumn("text_sha256", F.lit(None).cast("string"))
+                     .unionByName(chains), "text-entries")
+    index = stored(with_buckets(entries, capacity).repartition("bucket").sortWithinPartitions("bucket", "key"),
                    "text-index", "bucket")
     copies = (index.filter(F.col("group_size") > 1)
               .select("key", "text_sha256", "keep_id", "group_size"))

@@ -157,10 +157,12 @@ def mix_report(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
     plan = mix_plan(sized_rows(docs, seed))
-    keyed = with_sampling_keys(docs.select(*docs.columns), seed)
+    # The user's columns travel as one, so that none of them meets a column of the plan.
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+    keyed = with_sampling_keys(docs.select("doc_id", "source", "text", whole), seed)
     return (with_copies(keyed, plan).filter(F.col("copies") > 0)
-            .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*docs.columns))
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select(*[F.col(f"document.`{name}`").alias(name) for name in docs.columns]))
 
 
 def run_mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.labelled import fold
-from usagelens.llm.storage import shared_mount
+from usagelens.llm.storage import as_text, shared_mount, with_long_ids
 from usagelens.llm.words import hashed, mixed, text_bytes, words_of
 
 FOLDS, HELD_OUT, ADDED = 10, 0, 0.1
@@ -249,8 +249,8 @@ def language_scores(docs: DataFrame) -> DataFrame:
                     yield model.score(texts).assign(doc_id=batch["doc_id"].iloc[start:end].to_numpy())
                     texts, start, n_tokens = [], end, 0
 
-    scored = docs.select("doc_id", text_bytes()).mapInPandas(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    scored = with_long_ids(docs.select(as_text("doc_id"), text_bytes()).mapInPandas(
+        score, "doc_id string, n_tokens long, n_known long, base_score double, score double"), "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score",
                          "score")

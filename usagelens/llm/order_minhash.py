@@ -128,7 +128,7 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     the last. Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next, next_id, text_hash``. Null text is empty. A null id sorts before all others. Of
     rows that share an id the one with the least text hash is the next document of the row
-    before, and rows that repeat both id and text are returned once.
+    before, and rows that repeat both id and text each have the same result.
 
     Both sides of the join read one exchange of texts and signatures by id. For that they must
     use the same columns and keys, so ``text_hash`` is returned and the hashes are compared by
@@ -138,7 +138,9 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("key", F.coalesce("doc_id", F.lit(NO_ID))).withColumn(
         "tag", F.xxhash64("text"))
     tags = stored(rows.groupBy("key", "tag").count(), "id-tags")
-    if not tags.filter(F.col("count") > 1).isEmpty():
+    repeats = tags.filter(F.col("count") > 1)
+    repeated = not repeats.isEmpty()
+    if repeated:
         rows = rows.dropDuplicates(["key", "text"])
     first_tags = tags.groupBy("key").agg(F.min("tag").alias("tag"))
     following = following_ids(tags)
@@ -160,13 +162,20 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
                          edited.alias("edited"), "before.signature",
                          F.col("after.signature").alias("after_signature"),
                          F.col("after.doc_id").alias("next_id"), F.col("before.tag").alias("text_hash"))
-    return with_signature(pairs, "edited", "edited_signature").select(
+    result = with_signature(pairs, "edited", "edited_signature").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("signature")).alias("fingerprint"),
         fingerprint(F.col("edited_signature")).alias("edited_fingerprint"),
         likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
         likeness(F.col("signature"), F.col("after_signature")).alias("near_next"), "next_id",
         "text_hash")
+    if not repeated:
+        return result
+    repeats = repeats.select(F.col("key").alias("_key"), F.col("tag").alias("_tag"), "count")
+    copies = F.array_repeat(F.lit(0), F.coalesce("count", F.lit(1)).cast("int"))
+    return result.join(repeats, (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_key"))
+                       & (F.col("text_hash") == F.col("_tag")), "left").select(
+        *result.columns, F.explode(copies).alias("_copy")).drop("_copy")
 
 
 def run_edit_sensitivity(spark: SparkSession, folder: str) -> DataFrame:

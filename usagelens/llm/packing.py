@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.storage import stored
+from usagelens.llm.storage import as_text, stored, with_long_ids
 
 SEQUENCE_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -21,9 +21,9 @@ END_ID = 0
 END_OF_TEXT = "<|endoftext|>"
 # How this vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Rows of one length are ranked in so many independent shares, so that a length which a third
-# of all documents have is no burden for one task.
-RANK_SHARES = 64
+# Pieces of one length are ranked in independent shares of about this many, so that a length
+# which most pieces have is no burden for one task.
+SHARE_PIECES = 20_000
 
 
 _encodings: dict[str, tiktoken.Encoding] = {}
@@ -130,23 +130,26 @@ def pack(docs: DataFrame, ranks_file: str | None = None,
     default the byte-level BPE of 50,000 tokens in the folder that ``TOKENIZER_DIR`` names.
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    pieces = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    texts = docs.select(as_text("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    pieces = stored(with_long_ids(texts.mapInPandas(
         _pieces_of(path, capacity),
-        "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
-    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"),
-                                               F.lit(RANK_SHARES)))
+        "doc_id string, piece int, start long, length long, ids_crc32 long"), "doc_id"), "pieces")
+    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    # Shares in step with the pieces of a length keep each task's part of it small.
+    n_shares = F.get(F.lit([counts.get(length, 0) // SHARE_PIECES + 1 for length in range(capacity + 1)]),
+                     F.col("length").cast("int"))
+    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), n_shares))
     shares = pieces.groupBy("length", "share").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("share")) - F.col("n")
     shares = stored(shares.withColumn("before", before), "piece-lengths")
-    counts = {row["length"]: row["n"] for row in
-              shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     in_share = Window.partitionBy("length", "share").orderBy("doc_id", "piece", "ids_crc32")
     ranked = (pieces.withColumn("in_share", F.row_number().over(in_share) - 1)
               .join(F.broadcast(shares.drop("n")), ["length", "share"])
               .withColumn("rank", F.col("before") + F.col("in_share")))
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInPandas(
-        _placed(best_fit(counts, capacity)), "doc_id long, piece int, start long, length long, "
+    placed = ranked.select(as_text("doc_id"), "piece", "start", "length", "ids_crc32", "rank").mapInPandas(
+        _placed(best_fit(counts, capacity)), "doc_id string, piece int, start long, length long, "
         "ids_crc32 long, sequence_id long, offset long")
+    return with_long_ids(placed, "doc_id")
 
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:

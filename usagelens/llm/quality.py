@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.labelled import fold, label_sample
-from usagelens.llm.storage import stored
+from usagelens.llm.storage import as_text, stored, with_long_ids
 from usagelens.llm.words import text_bytes
 
 FOLDS, HELD_OUT, GOOD_SCORE = 4, 2, 0.7
 # Labelled documents of each class to fit on, at most, and the share kept for calibration.
 SAMPLE_PER_CLASS, CALIBRATION_FOLDS = 20_000, 4
+# The score of every text where there is no labelled one to learn from.
+NO_MODEL_SCORE = 0.5
 FEATURES, KERNEL_WIDTH, RIDGE = 400, 4.0, 1.0
 # Partitions that sum their part of the normal equations.
 SUMMING_PARTITIONS = 8
@@ -110,13 +112,18 @@ def isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array(levels or [0.0]), np.maximum.accumulate(chances or [rate])
 
 
-def fit_quality(described: DataFrame, labels: DataFrame) -> QualityModel:
-    """Solve summed normal equations on most of a bounded sample and calibrate on the rest."""
+def fit_quality(described: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Solve summed normal equations on most of a bounded sample and calibrate on the rest.
+
+    None without labelled texts to learn from.
+    """
     sample = label_sample(labels, "quality", FOLDS, HELD_OUT, SAMPLE_PER_CLASS)
     rows = stored(described.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
                   .withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(CALIBRATION_FOLDS)) == 0)
                   .select("statistics", "label", "aside").repartition(SUMMING_PARTITIONS), "labelled")
     fitted = rows.filter(~F.col("aside"))
+    if fitted.isEmpty():
+        return None
     moments = partition_sums(fitted, lambda x, _: np.stack(
         [np.full(x.shape[1], len(x)), x.sum(axis=0), (x * x).sum(axis=0)]))
     centre = moments[1] / moments[0]
@@ -132,7 +139,7 @@ def fit_quality(described: DataFrame, labels: DataFrame) -> QualityModel:
     sums = partition_sums(fitted, equations)
     model.weights = np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(len(sums)), sums[:, -1])
     aside = rows.filter("aside").toPandas()
-    values = model.features(np.stack(aside["statistics"])) @ model.weights
+    values = model.features(np.stack(aside["statistics"])) @ model.weights if len(aside) else np.empty(0)
     model.levels, model.chances = isotonic(values, aside["label"].to_numpy(float))
     return model
 
@@ -141,18 +148,21 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text: ``doc_id, held_out, score, predicted``.
 
     ``score`` is the calibrated chance that a text is good, from its form alone. Null text counts
-    as empty. Repeated rows and rows without id are scored like all others.
+    as empty. Repeated rows and rows without id are scored like all others. Without labelled texts
+    every score is 0.5; an empty table gives an empty result.
     """
-    described = stored(docs.select("doc_id", text_bytes()).mapInPandas(
-        _described, "doc_id long, statistics array<double>"), "statistics")
+    described = stored(with_long_ids(docs.select(as_text("doc_id"), text_bytes()).mapInPandas(
+        _described, "doc_id string, statistics array<double>"), "doc_id"), "statistics")
     model = fit_quality(described, labels)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chance = model.chance(np.stack(batch["statistics"])) if len(batch) else []
+            chance = ([] if not len(batch) else model.chance(np.stack(batch["statistics"])) if model
+                      else np.full(len(batch), NO_MODEL_SCORE))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": chance})
 
-    return described.mapInPandas(score, "doc_id long, score double").select(
+    scored = described.select(as_text("doc_id"), "statistics").mapInPandas(score, "doc_id string, score double")
+    return with_long_ids(scored, "doc_id").select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

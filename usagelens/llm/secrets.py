@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.automaton import compiled
+from usagelens.llm.storage import as_text, with_long_ids
 from usagelens.llm.words import text_bytes
 
 
@@ -77,7 +78,8 @@ class Scanner:
         """Parts of the text between breaks that hold a match of some rule."""
         position = 0
         while position < len(text):
-            row, rest = self.start, text[position:] if position else text
+            # A view goes on behind a find without copying the rest of the text.
+            row, rest = self.start, memoryview(text)[position:] if position else text
             for at, byte in enumerate(rest, position):
                 row = row[byte]
                 if row is None:
@@ -169,8 +171,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Matches of one kind don't overlap; those of different kinds may. Null text is empty and has
     none. Every row gives one row, whatever its id.
     """
-    return docs.select("doc_id", text_bytes()).mapInPandas(
-        _scanned(rules), "doc_id long, spans array<struct<kind string, start long, end long>>")
+    return with_long_ids(docs.select(as_text("doc_id"), text_bytes()).mapInPandas(
+        _scanned(rules), "doc_id string, spans array<struct<kind string, start long, end long>>"), "doc_id")
 
 
 def secret_digest(docs: DataFrame) -> DataFrame:

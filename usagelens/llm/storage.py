@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.session import scratch_folder
@@ -20,6 +20,16 @@ def stored(df: DataFrame, name: str, *partitioned: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def as_text(name: str) -> Column:
+    """An id column as text. pandas turns numbers beside a null into floats, which lose digits."""
+    return F.col(name).cast("string").alias(name)
+
+
+def with_long_ids(rows: DataFrame, *names: str) -> DataFrame:
+    """Undo :func:`as_text`."""
+    return rows.withColumns({name: F.col(name).cast("long") for name in names})
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Store ``rows`` with a unique number for each, ``_row``.
 
