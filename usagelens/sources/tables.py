@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators.versions import live_rows
@@ -15,6 +17,10 @@ FEED_FILES = "feed_files"
 DIRECTORY_USERS = "directory_users"
 SAVED_MAPPING = "saved_mapping"
 
+# What reading a missing or broken table raises. Damage that only a task finds, such as a bad
+# Parquet footer, comes as a plain Java error.
+UNREADABLE = (PySparkException, Py4JJavaError)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
