@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.storage import as_text, stored, with_long_ids
+from usagelens.operators.sizing import bounded_side
 
 SEQUENCE_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -21,9 +23,6 @@ END_ID = 0
 END_OF_TEXT = "<|endoftext|>"
 # How this vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces of one length are ranked in independent shares of about this many, so that a length
-# which most pieces have is no burden for one task.
-SHARE_PIECES = 20_000
 
 
 _encodings: dict[str, tiktoken.Encoding] = {}
@@ -135,8 +134,9 @@ def pack(docs: DataFrame, ranks_file: str | None = None,
         _pieces_of(path, capacity),
         "doc_id string, piece int, start long, length long, ids_crc32 long"), "doc_id"), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    # Shares in step with the pieces of a length keep each task's part of it small.
-    n_shares = F.get(F.lit([counts.get(length, 0) // SHARE_PIECES + 1 for length in range(capacity + 1)]),
+    # Pieces of one length are ranked in shares, about as many as each share has pieces. So a length
+    # which most pieces have is no burden for one task, and the table of shares stays small.
+    n_shares = F.get(F.lit([math.isqrt(counts.get(length, 0)) + 1 for length in range(capacity + 1)]),
                      F.col("length").cast("int"))
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), n_shares))
     shares = pieces.groupBy("length", "share").agg(F.count(F.lit(1)).alias("n"))
@@ -144,7 +144,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None,
     shares = stored(shares.withColumn("before", before), "piece-lengths")
     in_share = Window.partitionBy("length", "share").orderBy("doc_id", "piece", "ids_crc32")
     ranked = (pieces.withColumn("in_share", F.row_number().over(in_share) - 1)
-              .join(F.broadcast(shares.drop("n")), ["length", "share"])
+              .join(bounded_side(shares.drop("n")), ["length", "share"])
               .withColumn("rank", F.col("before") + F.col("in_share")))
     placed = ranked.select(as_text("doc_id"), "piece", "start", "length", "ids_crc32", "rank").mapInPandas(
         _placed(best_fit(counts, capacity)), "doc_id string, piece int, start long, length long, "
