@@ -1,9 +1,8 @@
-"""Score texts with a two-level n-gram trie in memory-mapped files on shared storage."""
+"""Score texts with an n-gram trie in memory-mapped files on shared storage."""
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,218 +12,191 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.labelled import fold
+from usagelens.llm.ngram_trie import TriePart, firsts, save
 from usagelens.llm.storage import as_text, shared_mount, with_long_ids
 from usagelens.llm.words import hashed, mixed, text_bytes, words_of
 
 FOLDS, HELD_OUT, ADDED = 10, 0, 0.1
-# Text that one part of a level covers, so that parts stay small however large the corpus is.
+# A context of one or two words counts as if so many more words had followed it, spread as the
+# shorter context foretells. Chosen for the best scores of texts outside the training set.
+AFTER_ONE, AFTER_TWO = 300.0, 3.0
+# Text that one part of the trie covers, so that parts stay small however large the corpus is.
 PART_BYTES = 24_000_000
-# Keys that share one monotone pointer, on average, and steps per factor e of stored counts.
-GROUP_KEYS, COUNT_STEPS = 16, 11.5
-# Token hashes that a task gathers before it counts them.
+# Of so many parts, the words after one first word may take one more: no part holds all that
+# follows a very frequent word.
+PARTS_PER_SPREAD = 16
+# Tokens that a task gathers before it counts or scores them.
 GATHERED_TOKENS = 4_000_000
-WORDS, PAIRS = 1, 2
-END = np.uint64(0x0E4D)
-_HIGH, _32 = np.uint64(0xFFFFFFFF00000000), np.uint64(32)
+END = mixed(np.array([0x0E4D], np.uint64))[0]
+_32 = np.uint64(32)
+COUNTED = "part int, words binary, word_counts binary, pairs binary, fans binary, thirds binary, counts binary"
 
 
 def tokens_of(text: bytes) -> np.ndarray:
     """Hashes of the words of a text and of its end."""
-    return np.append(hashed(words_of(text)), END)
-
-
-def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Keys that sort by context first: the words after a context lie together."""
-    return (mixed(context) & _HIGH) | (mixed(word) >> _32)
-
-
-def part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
-    """The part of a level that holds a key. Even the words after one very frequent context
-    spread over all parts."""
-    return (mixed(keys ^ END) % np.uint64(n_parts)).astype(np.int32)
-
-
-@dataclass
-class Level:
-    """Sorted 64-bit keys in the manner of Elias and Fano, with a value each.
-
-    The high bits choose one of the monotone ``pointers``, which tell where the keys with these
-    bits begin. Only the low 48 bits are stored for each key.
-    """
-
-    pointers: np.ndarray
-    low: np.ndarray
-    middle: np.ndarray
-    values: np.ndarray
-
-    @staticmethod
-    def write(folder: str, keys: np.ndarray, values: np.ndarray) -> None:
-        """Write a level. The folder appears complete or not at all, so a task may be repeated."""
-        bits = min(32, max(16, (len(keys) // GROUP_KEYS).bit_length()))
-        starts = np.arange((1 << bits) + 1, dtype=np.uint64)
-        pointers = np.searchsorted(keys >> np.uint64(64 - bits), starts)
-        made = f"{folder}-{uuid.uuid4().hex}"
-        os.makedirs(made)
-        for name, array in (("pointers", pointers.astype(np.uint32)),
-                            ("low", keys.astype(np.uint32)),
-                            ("middle", (keys >> _32).astype(np.uint16)), ("values", values)):
-            np.save(f"{made}/{name}.npy", array)
-        try:
-            os.rename(made, folder)
-        except OSError:
-            if not os.path.isdir(folder):
-                raise
-
-    @classmethod
-    def map(cls, folder: str) -> Level:
-        return cls(*(np.load(f"{folder}/{name}.npy", mmap_mode="r")
-                     for name in ("pointers", "low", "middle", "values")))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Values of the keys, 0 for those that are absent: a search for each key's successor
-        among those behind its pointer."""
-        bits = (len(self.pointers) - 1).bit_length() - 1
-        group = (keys >> np.uint64(64 - bits)).astype(np.int64)
-        first, last = self.pointers[group].astype(np.int64), self.pointers[group + 1].astype(np.int64)
-        wanted, end = keys & np.uint64((1 << 48) - 1), last
-        for _ in range(int((last - first).max(initial=0)).bit_length()):
-            middle = np.minimum((first + last) // 2, len(self.low) - 1)
-            below = (first < last) & (self._low_bits(middle) < wanted)
-            first, last = np.where(below, middle + 1, first), np.where(below, last, middle)
-            last = np.maximum(first, last)
-        at = np.minimum(first, len(self.low) - 1)
-        return np.where((first < end) & (self._low_bits(at) == wanted), self.values[at], 0)
-
-    def _low_bits(self, at: np.ndarray) -> np.ndarray:
-        return self.low[at].astype(np.uint64) | (self.middle[at].astype(np.uint64) << _32)
-
-
-def quantised(counts: np.ndarray) -> np.ndarray:
-    """Counts on a logarithmic scale of one byte; 0 stays free for what is absent."""
-    return np.minimum(1 + np.rint(np.log(counts) * COUNT_STEPS), 255).astype(np.uint8)
-
-
-_COUNTS = np.concatenate([[0], np.exp(np.arange(255) / COUNT_STEPS)])
-
-
-def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sums of their counts."""
-    every, n = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(every)
-    every, n = every[order], n[order]
-    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-    return every[first], np.add.reduceat(n, first)
-
-
-def _count_tokens(n_parts: int):
-    """Count words and pairs of neighbours in a partition; one row for each part of a level."""
-    def rows_of(level: int, keys: np.ndarray) -> pd.DataFrame:
-        keys, counts = np.unique(keys, return_counts=True)
-        part = part_of(keys, n_parts)
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(n_parts + 1))
-        cuts = [order[a:b] for a, b in zip(edges, edges[1:])]
-        return pd.DataFrame({"level": level, "part": np.arange(n_parts),
-                             "keys": [keys[cut].tobytes() for cut in cuts],
-                             "counts": [counts[cut].astype(np.uint32).tobytes() for cut in cuts]})
-
+    return np.append(mixed(hashed(words_of(text))), END)
+
+
+def triples_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token but the last: its code and the next one's in one number, and the code of
+    the one after that. Nothing follows an end, which has the code 0."""
+    codes = np.maximum(tokens >> _32, np.uint64(1))
+    thirds = np.append(codes[2:], np.uint64(0)).astype(np.uint32)[:len(tokens) - 1]
+    thirds[tokens[1:] == END] = 0
+    return (codes[:-1] << _32) | codes[1:], thirds
+
+
+def part_of_pair(first: np.ndarray, second: np.ndarray, n_parts: int) -> np.ndarray:
+    spread = np.uint64(1 + n_parts // PARTS_PER_SPREAD)
+    return ((first % np.uint64(n_parts) + second % spread) % np.uint64(n_parts)).astype(np.int32)
+
+
+def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, and the places where it does, in order."""
+    order = np.argsort(part, kind="stable")
+    edges = np.append(firsts(part[order]), len(part))
+    for start, end in zip(edges, edges[1:]):
+        yield int(part[order[start]]), order[start:end]
+
+
+def distinct_triples(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct triples and the sums of their counts."""
+    order = np.lexsort((thirds, pairs))
+    pairs, thirds, counts = pairs[order], thirds[order], counts[order]
+    new = np.ones(len(pairs), bool)
+    new[1:] = (pairs[1:] != pairs[:-1]) | (thirds[1:] != thirds[:-1])
+    at = np.flatnonzero(new)
+    return pairs[at], thirds[at], np.add.reduceat(counts, at) if len(at) else counts
+
+
+def gathered_texts(texts: Iterator[bytes]) -> Iterator[list[np.ndarray]]:
+    """Tokens of whole texts, in lists of about ``GATHERED_TOKENS``."""
+    gathered: list[np.ndarray] = []
+    n_tokens = 0
+    for text in texts:
+        gathered.append(tokens_of(text))
+        n_tokens += len(gathered[-1])
+        if n_tokens >= GATHERED_TOKENS:
+            yield gathered
+            gathered, n_tokens = [], 0
+    if gathered:
+        yield gathered
+
+
+def _count(n_parts: int):
+    """Count the words and triples of a partition; one row for each part of the trie they touch."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gathered: list[np.ndarray] = [np.array([END])]
-        n_gathered = 0
-
-        def emit() -> Iterator[pd.DataFrame]:
-            tokens = np.concatenate(gathered)
-            if len(tokens) > 1:
-                yield rows_of(WORDS, tokens[1:])
-                yield rows_of(PAIRS, pair_keys(tokens[:-1], tokens[1:]))
-
-        for batch in batches:
-            for text in batch["text"]:
-                gathered.append(tokens_of(text))
-                n_gathered += len(gathered[-1])
-                if n_gathered >= GATHERED_TOKENS:
-                    yield from emit()
-                    gathered, n_gathered = [np.array([END])], 0
-        yield from emit()
+        for texts in gathered_texts(text for batch in batches for text in batch["text"]):
+            tokens = np.concatenate(texts)
+            rows: dict[int, dict[str, bytes]] = {}
+            words, word_counts = np.unique(tokens, return_counts=True)
+            for part, at in by_part((words % np.uint64(n_parts)).astype(np.int32)):
+                rows[part] = {"words": words[at].tobytes(), "word_counts": word_counts[at].tobytes()}
+            within = tokens[:-1] != END
+            part = part_of_pair(tokens[:-1][within], tokens[1:][within], n_parts)
+            pairs, thirds = (codes[within] for codes in triples_of(tokens))
+            for number, at in by_part(part):
+                found, third, n = distinct_triples(pairs[at], thirds[at], np.ones(len(at), np.uint32))
+                starts = firsts(found)
+                rows.setdefault(number, {}).update(
+                    pairs=found[starts].tobytes(), thirds=third.tobytes(), counts=n.astype(np.uint32).tobytes(),
+                    fans=np.diff(np.append(starts, len(found))).astype(np.uint32).tobytes())
+            for number, row in rows.items():
+                columns = {name.split()[0]: [row.get(name.split()[0], b"")] for name in COUNTED.split(", ")[1:]}
+                yield pd.DataFrame({"part": [number]} | columns)
     return count
 
 
-def _write_part(folder: str):
+def _write_part(folder: str, n_bytes: int):
+    """Merge the counts of one part, and write its words and its trie."""
     def write(rows: pd.DataFrame) -> pd.DataFrame:
-        level, part = int(rows["level"].iloc[0]), int(rows["part"].iloc[0])
-        keys, counts = _counted([np.frombuffer(k, np.uint64) for k in rows["keys"]],
-                                [np.frombuffer(c, np.uint32).astype(np.int64) for c in rows["counts"]])
-        Level.write(f"{folder}/{level}-{part}", keys, counts if level == WORDS else quantised(counts))
-        return pd.DataFrame({"level": [level], "part": [part], "n_keys": [len(keys)],
-                             "total": [int(counts.sum())], "n_single": [int((counts == 1).sum())]})
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[name]), kind)
+
+        part = int(rows["part"].iloc[0])
+        words, place = np.unique(column("words", np.uint64), return_inverse=True)
+        counts = np.zeros(len(words), np.int64)
+        np.add.at(counts, place, column("word_counts", np.int64))
+        save(f"{folder}/words-{part}", {"words": words, "counts": counts})
+        triples = distinct_triples(np.repeat(column("pairs", np.uint64), column("fans", np.uint32)),
+                                   column("thirds", np.uint32), column("counts", np.uint32).astype(np.int64))
+        TriePart.of(*triples, n_bytes, AFTER_TWO).save(f"{folder}/trie-{part}")
+        return pd.DataFrame({"n_words": [len(words)], "n_tokens": [int(counts.sum())]})
     return write
 
 
 @dataclass
 class LanguageModel:
-    """Where the levels lie, and the totals that turn counts into probabilities.
+    """Where the parts of the trie lie, and the totals of the corpus.
 
-    A pair's share among its context's followers and the word's own probability are averaged.
-    The weight of the pairs, ``seen``, is the estimated chance that a pair of a new text was
-    seen before: one less the share of pairs that occur once.
+    A word's probability is its share among the words after the two before it, smoothed by its
+    probability after the last one alone, and that by its frequency in the corpus.
     """
 
     folder: str
     n_parts: int
+    n_bytes: int
     n_tokens: int
     n_words: int
-    seen: float
-
-    def _find(self, level: int, keys: np.ndarray) -> np.ndarray:
-        part = part_of(keys, self.n_parts)
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(self.n_parts + 1))
-        values = np.zeros(len(keys), np.int64)
-        for number, (a, b) in enumerate(zip(edges, edges[1:])):
-            if a < b and os.path.isdir(f"{self.folder}/{level}-{number}"):
-                at = order[a:b]
-                values[at] = Level.map(f"{self.folder}/{level}-{number}").find(keys[at])
-        return values
+
+    def _word_counts(self, tokens: np.ndarray) -> np.ndarray:
+        words, place = np.unique(tokens, return_inverse=True)
+        counts = np.zeros(len(words), np.int64)
+        for part, at in by_part((words % np.uint64(self.n_parts)).astype(np.int32)):
+            if os.path.isdir(f"{self.folder}/words-{part}"):
+                known, n = (np.load(f"{self.folder}/words-{part}/{name}.npy", mmap_mode="r")
+                            for name in ("words", "counts"))
+                if len(known):
+                    near = np.minimum(np.searchsorted(known, words[at]), len(known) - 1)
+                    counts[at] = np.where(known[near] == words[at], n[near], 0)
+        return counts[place]
+
+    def _shares(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token: how often it follows the one before it, and its share after the two
+        before it; 0 across texts."""
+        pair_counts, shares = np.zeros(len(tokens)), np.zeros(len(tokens) + 1)
+        within = np.flatnonzero(tokens[:-1] != END)
+        pairs, thirds = triples_of(tokens)
+        part = part_of_pair(tokens[within], tokens[within + 1], self.n_parts)
+        for number, places in by_part(part):
+            if os.path.isdir(f"{self.folder}/trie-{number}"):
+                at = within[places]
+                pair, triple = TriePart.map(f"{self.folder}/trie-{number}").find(pairs[at], thirds[at])
+                pair_counts[at + 1] = pair * self.n_bytes
+                shares[at + 2] = np.where(thirds[at] > 0, triple, 0)
+        return pair_counts, shares[:-1]
 
     def score(self, texts: list[np.ndarray]) -> pd.DataFrame:
         """Token counts and log probabilities of texts given as token hashes."""
         tokens, starts = np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
-        distinct, place = np.unique(tokens, return_inverse=True)
-        counts = self._find(WORDS, distinct)[place]
-        before = np.roll(tokens, 1)
-        before[starts] = END
-        in_context = np.roll(counts, 1)
-        in_context[starts] = self._find(WORDS, np.array([END]))[0]
-        pairs = _COUNTS[self._find(PAIRS, pair_keys(before, tokens))]
+
+        def before(values: np.ndarray) -> np.ndarray:
+            shifted = np.roll(values, 1)
+            shifted[starts] = 0
+            return shifted
+
+        counts = self._word_counts(tokens)
+        pair_counts, shares = self._shares(tokens)
         alone = (counts + ADDED) / (self.n_tokens + ADDED * (self.n_words + 1))
-        follows = np.minimum(pairs / np.maximum(in_context, 1), 1)
-        # After an unknown word nothing is known but the frequencies of words.
-        weight = np.where(in_context > 0, self.seen, 0)
-        together = weight * follows + (1 - weight) * alone
+        after_one = (pair_counts + AFTER_ONE * alone) / (before(counts) + AFTER_ONE)
+        after_two = shares + after_one * AFTER_TWO / (before(pair_counts) + AFTER_TWO)
         return pd.DataFrame({"n_tokens": [len(text) for text in texts],
                              "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                              "base_score": np.add.reduceat(np.log10(alone), starts),
-                             "score": np.add.reduceat(np.log10(together), starts)})
+                             "score": np.add.reduceat(np.log10(np.minimum(after_two, 1)), starts)})
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Count all words and pairs of the whole texts of ``docs`` and write the trie."""
+    """Count all words, pairs and triples of the whole texts of ``docs`` and write the trie."""
     texts = docs.select(text_bytes())
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = 1 + n_bytes // PART_BYTES
     folder = shared_mount(docs.sparkSession, "ngrams")
-    parts = texts.mapInPandas(
-        _count_tokens(n_parts), "level int, part int, keys binary, counts binary").groupBy(
-        "level", "part").applyInPandas(
-        _write_part(folder), "level int, part int, n_keys long, total long, n_single long")
-    totals = {row["level"]: row for row in parts.groupBy("level").agg(
-        F.sum("n_keys").alias("n_keys"), F.sum("total").alias("total"),
-        F.sum("n_single").alias("n_single")).collect()}
-    if not totals:
-        return LanguageModel(folder, n_parts, 0, 0, 0.0)
-    seen = 1 - totals[PAIRS]["n_single"] / totals[PAIRS]["total"]
-    return LanguageModel(folder, n_parts, totals[WORDS]["total"], totals[WORDS]["n_keys"],
-                         min(max(seen, 0.0), 0.99))
+    parts = texts.mapInPandas(_count(n_parts), COUNTED).groupBy("part").applyInPandas(
+        _write_part(folder, n_bytes), "n_words long, n_tokens long")
+    n_words, n_tokens = parts.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    return LanguageModel(folder, n_parts, n_bytes, n_tokens or 0, n_words or 0)
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -232,22 +204,20 @@ def language_scores(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. Tokens are
     words in lower case and one end per text. ``base_score`` uses the frequencies of single
-    words alone, with ``ADDED`` for each; ``score`` also knows the word before. Null text is
-    empty and has only its end. Repeated rows, and rows without id, count each time.
+    words alone, with ``ADDED`` for each; ``score`` also knows the two words before. Null text is
+    empty and has only its end. Repeated rows, and rows without id, count each time. An empty
+    table gives no rows; very long texts are scored whole.
     """
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT
     model = train(docs.filter(~held_out))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts: list[np.ndarray] = []
-            start = n_tokens = 0
-            for end, text in enumerate(batch["text"], 1):
-                texts.append(tokens_of(text))
-                n_tokens += len(texts[-1])
-                if end == len(batch) or n_tokens >= GATHERED_TOKENS:
-                    yield model.score(texts).assign(doc_id=batch["doc_id"].iloc[start:end].to_numpy())
-                    texts, start, n_tokens = [], end, 0
+            start = 0
+            for texts in gathered_texts(batch["text"]):
+                ids = batch["doc_id"].iloc[start:start + len(texts)]
+                yield model.score(texts).assign(doc_id=ids.to_numpy())
+                start += len(texts)
 
     scored = with_long_ids(docs.select(as_text("doc_id"), text_bytes()).mapInPandas(
         score, "doc_id string, n_tokens long, n_known long, base_score double, score double"), "doc_id")
