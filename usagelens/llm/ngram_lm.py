@@ -162,6 +162,8 @@ class LanguageModel:
         for number, places in by_part(part):
             if os.path.isdir(f"{self.folder}/trie-{number}"):
                 at = within[places]
+                # In the order of the trie, neighbouring searches touch the same pages.
+                at = at[np.argsort(pairs[at])]
                 pair, triple = TriePart.map(f"{self.folder}/trie-{number}").find(pairs[at], thirds[at])
                 pair_counts[at + 1] = pair * self.n_bytes
                 shares[at + 2] = np.where(thirds[at] > 0, triple, 0)

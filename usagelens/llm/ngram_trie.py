@@ -13,6 +13,8 @@ SPAN = 36
 # For each byte, the places of its ones, least significant first.
 _ONES = np.argsort(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") == 0,
                    axis=1, kind="stable")
+# A one in each byte.
+_EVERY = np.uint64(0x0101010101010101)
 
 
 def quantised(shares: np.ndarray, kind: type) -> np.ndarray:
@@ -69,28 +71,35 @@ class EliasFano:
                    values.astype(np.uint8) if wide else np.empty(0, np.uint8))
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        at = at.astype(np.int64)
         word = np.searchsorted(self.ones, at.astype(np.uint32), side="right") - 1
-        octets = self.bits[word].view(np.uint8).reshape(-1, 8)
-        through = np.cumsum(np.bitwise_count(octets), axis=1, dtype=np.int64)
-        rest, rows = at - self.ones[word], np.arange(len(at))
-        octet = (through <= rest[:, None]).sum(axis=1)
-        chosen = octets[rows, octet]
-        rest -= through[rows, octet] - np.bitwise_count(chosen)
-        high = 64 * word + 8 * octet + _ONES[chosen, rest] - at
+        bits, rest = self.bits[word], (at - self.ones[word]).astype(np.uint64)
+        # The ones up to each byte of a word, in the bytes of one number.
+        through = bits - ((bits >> np.uint64(1)) & _EVERY * np.uint64(0x55))
+        through = (through & _EVERY * np.uint64(0x33)) + ((through >> np.uint64(2)) & _EVERY * np.uint64(0x33))
+        through = ((through + (through >> np.uint64(4))) & _EVERY * np.uint64(0x0F)) * _EVERY
+        # How many bytes end before the wanted one, by comparing all eight at once.
+        passed = np.bitwise_count(((rest * _EVERY | _EVERY << np.uint64(7)) - through) & _EVERY << np.uint64(7))
+        shift = passed.astype(np.uint64) * np.uint64(8)
+        rest -= (through << np.uint64(8)) >> shift & np.uint64(255)
+        high = 64 * word + shift.astype(np.int64) + _ONES[(bits >> shift) & np.uint64(255), rest] - at
         return (high << 8) + self.low[at] if len(self.low) else high
 
 
 def successor(codes: np.ndarray, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Place of each wanted code in its own sorted range of ``codes``, -1 where it is absent."""
-    first, last = first.copy(), end.copy()
-    for _ in range(int((end - first).max(initial=0)).bit_length()):
+    place = first.copy()
+    searched = np.flatnonzero(first < end)
+    first, last, sought = first[searched], end[searched], wanted[searched]
+    while len(searched):
         middle = (first + last) // 2
-        below = (first < last) & (codes[np.minimum(middle, len(codes) - 1)] < wanted)
-        first, last = np.where(below, middle + 1, first), np.where(below, last, np.minimum(middle, last))
-    found = first < end
-    found[found] = codes[first[found]] == wanted[found]
-    return np.where(found, first, -1)
+        below = codes[middle] < sought
+        first, last = np.where(below, middle + 1, first), np.where(below, last, middle)
+        place[searched] = first
+        going = np.flatnonzero(first < last)
+        searched, first, last, sought = searched[going], first[going], last[going], sought[going]
+    found = place < end
+    found[found] = codes[place[found]] == wanted[found]
+    return np.where(found, place, -1)
 
 
 @dataclass
