@@ -5,7 +5,7 @@ import pytest
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duck
 from usagelens.plans import (billing, custom_visuals, dashboard, datasets, files, health, identity, people,
-                             reports, views)
+                             reports, seats, views)
 
 CASES = {
     "activity_dataset": (datasets.run_activity_dataset, datasets.ACTIVITY_DATASET_SQL),
@@ -63,6 +63,13 @@ CASES = {
     "bill_corrections": (billing.run_bill_corrections, billing.BILL_CORRECTIONS_SQL),
     "custom_visuals": (custom_visuals.run_custom_visuals, custom_visuals.CUSTOM_VISUALS_SQL),
     "credit_outliers": (billing.run_credit_outliers, billing.CREDIT_OUTLIERS_SQL),
+    "repeated_rows": (files.run_repeated_rows, files.REPEATED_ROWS_SQL),
+    "shared_account_share": (people.run_account_share, people.ACCOUNT_SHARE_SQL),
+    "idle_seats": (seats.run_idle_seats, seats.IDLE_SEATS_SQL),
+    "activity_by_tier": (seats.run_activity_by_tier, seats.ACTIVITY_BY_TIER_SQL),
+    "cap_scenarios": (seats.run_cap_scenarios, seats.CAP_SCENARIOS_SQL),
+    "feed_reconciliation": (seats.run_feed_reconciliation, seats.FEED_RECONCILIATION_SQL),
+    "directory_gaps": (seats.run_directory_gaps, seats.DIRECTORY_GAPS_SQL),
 }
 
 

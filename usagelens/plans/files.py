@@ -232,6 +232,30 @@ FROM ({_TAGGED_SQL}) GROUP BY feed, region
 """
 
 
+def repeated_rows(activity: DataFrame, credits: DataFrame) -> DataFrame:
+    """Files with exactly repeated lines, and what the repeats add to the totals.
+
+    A line that occurs three times adds two. The report removes nothing, as repeats may be genuine.
+    """
+    def repeats(rows: DataFrame, feed: str, **measures: str) -> DataFrame:
+        again = F.col("times") - 1
+        extra = [F.sum(F.coalesce(F.col(name), F.lit(0)) * again) if name in rows.columns else F.max(F.lit(None))
+                 for name in measures]
+        return (rows.groupBy(*rows.columns).agg(F.count("*").alias("times"))
+                .groupBy(F.lit(feed).alias("feed"), "file_path")
+                .agg(F.sum("times").alias("rows"), F.sum(again).alias("extra_rows"),
+                     *[column.cast(kind).alias(f"extra_{name}") for column, (name, kind) in zip(extra, measures.items())])
+                .where("extra_rows > 0"))
+
+    measures = {"chat_aicodelines": "long", "inline_aicodelines": "long", "credits_used": "double"}
+    return repeats(activity, ACTIVITY_FEED, **measures).unionByName(
+        repeats(credits, CREDIT_FEED, **measures))
+
+
+def run_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_rows(live_activity(spark, folder), live_credits(spark, folder))
+
+
 def run_path_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return path_partitions(read_table(spark, folder, FEED_FILES))
 
@@ -265,3 +289,17 @@ def run_invalid_rows(spark: SparkSession, folder: str, output: str | None = None
 def run_region_usage(spark: SparkSession, folder: str) -> DataFrame:
     return region_usage(live_activity(spark, folder), live_credits(spark, folder))
 
+REPEATED_ROWS_SQL = f"""
+WITH a AS (FROM ({LIVE_ACTIVITY_SQL})), c AS (FROM ({LIVE_CREDITS_SQL})),
+every AS (
+  SELECT 'by_user_analytic' AS feed, file_path, 1 AS sign, chat_aicodelines AS chat, inline_aicodelines AS inl, NULL AS used
+  FROM a
+  UNION ALL SELECT 'by_user_analytic', file_path, -1, chat_aicodelines, inline_aicodelines, NULL FROM (SELECT DISTINCT * FROM a)
+  UNION ALL SELECT 'user_report', file_path, 1, NULL, NULL, credits_used FROM c
+  UNION ALL SELECT 'user_report', file_path, -1, NULL, NULL, credits_used FROM (SELECT DISTINCT * FROM c))
+SELECT feed, file_path, count(*) FILTER (sign = 1) AS rows, sum(sign)::BIGINT AS extra_rows,
+  CASE feed WHEN 'by_user_analytic' THEN coalesce(sum(sign * chat), 0)::BIGINT END AS extra_chat_aicodelines,
+  CASE feed WHEN 'by_user_analytic' THEN coalesce(sum(sign * inl), 0)::BIGINT END AS extra_inline_aicodelines,
+  CASE feed WHEN 'user_report' THEN coalesce(sum(sign * used), 0)::DOUBLE END AS extra_credits_used
+FROM every GROUP BY feed, file_path HAVING sum(sign) > 0
+"""

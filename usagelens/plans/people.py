@@ -90,6 +90,28 @@ def credits_per_code_line(activity: DataFrame, credits: DataFrame, since: dt.dat
         ratio("credits_used", "total_ai_codelines").alias("credits_per_line"))
 
 
+def account_share(activity: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each person's share of all rows and credits of a date, to spot accounts that dominate them.
+
+    Rows without an id count in the totals of their date only.
+    """
+    rows = activity.select(activity_date("date").alias("report_date"), "userid",
+                           F.lit(None).cast("decimal(18,6)").alias("credits_used")).unionByName(
+        credits.select(credit_date("date").alias("report_date"), "userid", "credits_used"))
+    people = rows.where("report_date IS NOT NULL").groupBy("report_date", bare_id("userid").alias("userid")).agg(
+        F.count("*").alias("rows"), F.sum("credits_used").alias("credits_used"))
+    # One row per date, so few that they can be sent to every task.
+    totals = people.groupBy("report_date").agg(F.sum("rows").alias("all_rows"), F.sum("credits_used").alias("all_credits"))
+    return people.where("userid IS NOT NULL").join(F.broadcast(totals), "report_date").select(
+        "report_date", "userid", "rows", (F.col("rows") / F.col("all_rows")).alias("row_share"),
+        F.col("credits_used").cast("double").alias("credits_used"),
+        ratio("credits_used", "all_credits").alias("credit_share"))
+
+
+def run_account_share(spark: SparkSession, folder: str) -> DataFrame:
+    return account_share(live_activity(spark, folder), live_credits(spark, folder))
+
+
 def run_active_user_trend(spark: SparkSession, folder: str) -> DataFrame:
     return active_user_trend(live_activity(spark, folder))
 
@@ -142,3 +164,14 @@ SELECT year_month, person AS userid, credits_used, overage_cost_usd, chat_messag
 FROM (SELECT * FROM spent WHERE person IS NOT NULL) s
 FULL JOIN (SELECT * FROM made WHERE person IS NOT NULL) m USING (year_month, person)
 """
+
+ACCOUNT_SHARE_SQL = f"""
+WITH rows AS (
+  SELECT CAST(try_strptime(date, '%m-%d-%Y') AS DATE) AS report_date, {BARE_ID_SQL} AS person, NULL AS used
+  FROM ({LIVE_ACTIVITY_SQL})
+  UNION ALL SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE), {BARE_ID_SQL}, credits_used FROM ({LIVE_CREDITS_SQL})),
+totals AS (SELECT report_date, count(*) AS n, sum(used) AS used FROM rows GROUP BY report_date)
+SELECT r.report_date, person AS userid, count(*) AS rows, count(*) / any_value(n) AS row_share,
+  sum(r.used)::DOUBLE AS credits_used, sum(r.used)::DOUBLE / nullif(any_value(t.used)::DOUBLE, 0) AS credit_share
+FROM rows r JOIN totals t USING (report_date) WHERE person IS NOT NULL GROUP BY r.report_date, person
+"""
