@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duck
-from usagelens.plans import (billing, custom_visuals, dashboard, datasets, files, health, identity, people,
+from usagelens.plans import (billing, custom_visuals, dashboard, datasets, drift, files, health, identity, people,
                              reports, seats, views)
 
 CASES = {
@@ -65,6 +65,7 @@ CASES = {
     "credit_outliers": (billing.run_credit_outliers, billing.CREDIT_OUTLIERS_SQL),
     "repeated_rows": (files.run_repeated_rows, files.REPEATED_ROWS_SQL),
     "shared_account_share": (people.run_account_share, people.ACCOUNT_SHARE_SQL),
+    "column_drift": (drift.run_column_drift, drift.COLUMN_DRIFT_SQL),
     "idle_seats": (seats.run_idle_seats, seats.IDLE_SEATS_SQL),
     "activity_by_tier": (seats.run_activity_by_tier, seats.ACTIVITY_BY_TIER_SQL),
     "cap_scenarios": (seats.run_cap_scenarios, seats.CAP_SCENARIOS_SQL),
