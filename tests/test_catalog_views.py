@@ -36,3 +36,11 @@ def test_views_follow_their_tables(spark, tmp_path):
     more.write.mode("append").parquet(str(tmp_path / "credit_rows"))
     spark.catalog.refreshTable("growing_test.credit_rows")
     assert spark.newSession().table("growing_test.user_credits_enhanced").count() == before + 1
+
+
+def test_views_find_live_rows_without_a_shuffle(spark):
+    run_catalog_views(spark, data_folder("odd"), "views_test")
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = other.table("views_test.user_activity_enhanced")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

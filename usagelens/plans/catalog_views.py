@@ -17,11 +17,14 @@ from usagelens.plans.views import VIEW_NAMES
 from usagelens.sources.catalog import quoted, register_table
 from usagelens.sources.tables import ACTIVITY_ROWS, CREDIT_ROWS
 
-# The latest version of each file; repeated rows stay.
+# The latest version of each file; repeated rows stay. Only files that came more than once are
+# looked up. They are few, so they are broadcast and the rows of the feed need no shuffle.
 LIVE_ROWS = """
-SELECT feed.* FROM {table} feed LEFT SEMI JOIN (
+SELECT /*+ BROADCAST(version) */ feed.* FROM {table} feed LEFT ANTI JOIN (
   SELECT file_path AS path, max(delivered_at) AS latest FROM {table} GROUP BY file_path
-) version ON feed.file_path = version.path AND feed.delivered_at = version.latest
+  HAVING min(delivered_at) < max(delivered_at)
+) version ON feed.file_path = version.path AND feed.delivered_at < version.latest
+WHERE feed.file_path IS NOT NULL AND feed.delivered_at IS NOT NULL
 """
 
 _LINES = "chat_aicodelines + inline_aicodelines"
