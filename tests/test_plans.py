@@ -35,3 +35,8 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(run(spark, data_folder("sf0.001")))
     read_schemas = [part for part in plan.split("ReadSchema: ")[1:]]
     assert read_schemas and all("inline_suggestionscount" not in s for s in read_schemas)
+
+
+def test_column_drift_reads_the_feeds_once(spark):
+    run, _ = CASES["column_drift"]
+    assert "FileScan" not in _plan(run(spark, data_folder("sf0.001")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from usagelens import schemas
 from usagelens.functions import activity_date, credit_date
 from usagelens.plans.views import LIVE_ACTIVITY_SQL, LIVE_CREDITS_SQL
+from usagelens.session import ensure_checkpointing
 from usagelens.sources.tables import live_activity, live_credits
 
 CREDIT_VALUES = ("total_messages", "chat_conversations", "credits_used", "overage_cap", "overage_credits_used")
@@ -19,12 +21,21 @@ VALUE = "decimal(26,6)"
 
 
 def _counted(rows: DataFrame, day: Column, feed: str, columns: Sequence[str]) -> DataFrame:
-    """How often each value of each column occurs in a week, NULL included."""
-    return (rows.select(F.lit(feed).alias("feed"), F.trunc(day, "week").alias("week_start"),
-                        *[F.col(name).cast(VALUE).alias(name) for name in columns])
-            .where("week_start IS NOT NULL")
-            .unpivot(["feed", "week_start"], list(columns), "column_name", "value")
-            .groupBy(*KEYS, "value").agg(F.count("*").alias("n")))
+    """How often each value of each column occurs in a week, NULL included.
+
+    Values are counted in their own type, one pass for each type, and only the counts take the
+    common one: its wide decimals are slow to group by.
+    """
+    kinds: dict[str, list[str]] = {}
+    for name in columns:
+        kinds.setdefault(rows.schema[name].dataType.simpleString(), []).append(name)
+    counts = [rows.select(F.trunc(day, "week").alias("week_start"), *names)
+              .where("week_start IS NOT NULL")
+              .unpivot(["week_start"], names, "column_name", "value")
+              .groupBy("column_name", "week_start", "value").agg(F.count("*").alias("n"))
+              .select(F.lit(feed).alias("feed"), "column_name", "week_start", F.col("value").cast(VALUE).alias("value"), "n")
+              for names in kinds.values()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def column_drift(activity: DataFrame, credits: DataFrame) -> DataFrame:
@@ -36,6 +47,9 @@ def column_drift(activity: DataFrame, credits: DataFrame) -> DataFrame:
     """
     counted = _counted(activity, activity_date("date"), schemas.ACTIVITY_FEED, schemas.ACTIVITY_COUNTERS).unionByName(
         _counted(credits, credit_date("date"), schemas.CREDIT_FEED, CREDIT_VALUES))
+    # The counts are read several times below. They are stored once, so the feeds are read once.
+    ensure_checkpointing(counted.sparkSession)
+    counted = counted.checkpoint()
     in_week = F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
     # One row per column and week.
     weeks = counted.groupBy(*KEYS).agg(F.sum("n").alias("rows"), in_week.alias("valued"))
