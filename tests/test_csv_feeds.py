@@ -164,3 +164,11 @@ def test_reload_of_empty_days_before_any_table_is_a_no_op(spark, tmp_path):
     reload_days(spark, ACTIVITY_FEED, [root], table, "empty_reload", [dt.date(2026, 1, 1)])
     assert not spark.catalog.tableExists("empty_reload")
     assert not os.path.exists(table)
+
+
+def test_large_files_give_the_same_rows(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "root")
+    _activity_files(root)
+    whole = sorted(map(str, read_feed(spark, [root], ACTIVITY_FEED).collect()))
+    monkeypatch.setattr("usagelens.sources.csv_feeds.WHOLE_FILE_BYTES", 0)
+    assert sorted(map(str, read_feed(spark, [root], ACTIVITY_FEED).collect())) == whole
