@@ -12,13 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm.labelled import fold, label_sample
+from usagelens.llm.labelled import fold, labelled_ids
 from usagelens.llm.storage import as_text, stored, with_long_ids
 from usagelens.llm.words import text_bytes
 
 FOLDS, HELD_OUT, GOOD_SCORE = 4, 2, 0.7
-# Labelled documents of each class to fit on, at most, and the share kept for calibration.
-SAMPLE_PER_CLASS, CALIBRATION_FOLDS = 20_000, 4
+# One labelled text in so many is kept for calibration, which counts values of so many steps to 1.
+CALIBRATION_FOLDS, STEPS = 4, 10_000
 # The score of every text where there is no labelled one to learn from.
 NO_MODEL_SCORE = 0.5
 FEATURES, KERNEL_WIDTH, RIDGE = 400, 4.0, 1.0
@@ -95,30 +95,32 @@ class QualityModel:
         return np.interp(self.features(statistics) @ self.weights, self.levels, self.chances)
 
 
-def isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(values: np.ndarray, good: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least-squares fit that never falls: neighbouring blocks merge while they are out of order.
 
+    Each value stands for ``counts`` texts, of which ``good`` have label 1.
+
     Each block's mean is drawn a little towards the overall rate, so no score is quite certain.
     """
     blocks: list[list[float]] = []
-    for value, label in zip(*(x[np.argsort(values, kind="stable")] for x in (values, labels))):
-        blocks.append([label, 1, value, value])
+    for value, total, n in zip(*(x[np.argsort(values, kind="stable")] for x in (values, good, counts))):
+        blocks.append([total, n, value, value])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             total, n, _, high = blocks.pop()
             blocks[-1] = [blocks[-1][0] + total, blocks[-1][1] + n, blocks[-1][2], high]
-    rate = labels.mean() if len(labels) else 0.5
+    rate = good.sum() / counts.sum() if len(counts) else 0.5
     chances = [(total + rate) / (n + 1) for total, n, _, _ in blocks for _ in range(2)]
     levels = [edge for _, _, low, high in blocks for edge in (low, high)]
     return np.array(levels or [0.0]), np.maximum.accumulate(chances or [rate])
 
 
 def fit_quality(described: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Solve summed normal equations on most of a bounded sample and calibrate on the rest.
+    """Solve summed normal equations on most of the labelled texts and calibrate on the rest.
 
     None without labelled texts to learn from.
     """
-    sample = label_sample(labels, "quality", FOLDS, HELD_OUT, SAMPLE_PER_CLASS)
-    rows = stored(described.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
+    known = labelled_ids(labels, "quality", FOLDS, HELD_OUT)
+    rows = stored(described.join(known, F.col("doc_id") == F.col("labelled_id"))
                   .withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(CALIBRATION_FOLDS)) == 0)
                   .select("statistics", "label", "aside").repartition(SUMMING_PARTITIONS), "labelled")
     fitted = rows.filter(~F.col("aside"))
@@ -138,9 +140,17 @@ def fit_quality(described: DataFrame, labels: DataFrame) -> QualityModel | None:
 
     sums = partition_sums(fitted, equations)
     model.weights = np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(len(sums)), sums[:, -1])
-    aside = rows.filter("aside").toPandas()
-    values = model.features(np.stack(aside["statistics"])) @ model.weights if len(aside) else np.empty(0)
-    model.levels, model.chances = isotonic(values, aside["label"].to_numpy(float))
+
+    def valued(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                values = model.features(np.stack(batch["statistics"])) @ model.weights
+                yield pd.DataFrame({"value": np.rint(np.clip(values, -2, 3) * STEPS), "label": batch["label"]})
+
+    aside = (rows.filter("aside").select("statistics", "label").mapInPandas(valued, "value int, label int")
+             .groupBy("value").agg(F.sum("label").alias("good"), F.count("*").alias("texts")).toPandas())
+    model.levels, model.chances = isotonic(*(aside[name].to_numpy(float) for name in ("value", "good", "texts")))
+    model.levels = model.levels / STEPS
     return model
 
 

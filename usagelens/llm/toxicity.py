@@ -1,4 +1,8 @@
-"""Toxicity scores from a convolutional text classifier trained in numpy."""
+"""Toxicity scores from a convolutional text classifier.
+
+It learns from every labelled text. Spark counts the words of both classes and deals the texts
+out to shares; each share trains a copy of the classifier, and the changes are averaged.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,23 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm.labelled import fold, label_sample
+from usagelens.llm.labelled import fold, labelled_ids
+from usagelens.llm.storage import stored
 from usagelens.llm.words import hashed, text_bytes, words_of
 
 FOLDS, HELD_OUT, TOXIC_SCORE = 5, 0, 0.5
-# Labelled documents of each class that the classifier learns from, at most.
-SAMPLE_PER_CLASS = 2_500
 TABLE_BITS, DIMENSIONS, FILTERS, WIDTHS = 17, 6, 4, (1, 2, 3)
 # A word is its own hash and that of its first bytes, which inflected forms share.
 STEM_BYTES = 5
-# Small samples are passed more often, up to so many steps.
-PASSES, LEAST_STEPS, RATE, SHARE_TO_CALIBRATE = 4, 8_000, 0.05, 0.25
+# Shares with few texts pass over them more often, up to so many steps. Copies of the classifier
+# are averaged after each round of passes.
+PASSES, ROUNDS, LEAST_STEPS, RATE = 4, 2, 8_000, 0.05
+# Packed words that a share holds on average, and one text in so many that is set aside for the thresholds.
+SHARE_BYTES, CALIBRATION_FOLDS = 4_000_000, 4
 # The log odds of words in so few documents count half.
 RARE_WORD = 4
 # Responses below this are no signal. Random words reach it by chance in few texts.
@@ -85,6 +92,19 @@ class TextClassifier:
             best.append(response.max(axis=0))
         return np.maximum(np.concatenate(best) - FLOOR, 0), np.concatenate(places)
 
+    def parameters(self) -> np.ndarray:
+        """All that is learnt by steps, in one array."""
+        return np.concatenate([self.table.ravel(), *(weights.ravel() for weights in self.filters),
+                               self.output, [self.bias]]).astype(np.float32)
+
+    def changed(self, parameters: np.ndarray) -> TextClassifier:
+        """A copy with other :meth:`parameters`."""
+        sizes = [self.table.size, *(weights.size for weights in self.filters), self.output.size]
+        table, *filters, output, bias = np.split(parameters, np.cumsum(sizes))
+        return TextClassifier(table.reshape(self.table.shape).copy(),
+                              [new.reshape(old.shape).copy() for new, old in zip(filters, self.filters)],
+                              output.copy(), float(bias[0]), self.thresholds.copy())
+
     def logit(self, rows: np.ndarray) -> float:
         return float(self.respond(rows)[0] @ self.output + self.bias)
 
@@ -105,20 +125,46 @@ class TextClassifier:
                     self.table[at] -= step
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray) -> TextClassifier:
-    """Fit the classifier on word rows of labelled texts, and a threshold for each language.
+def packed(rows: np.ndarray) -> bytes:
+    """Word rows in two bytes each: words and stems each have half of the table's 2^17 rows."""
+    return rows.astype(np.uint16).tobytes()
+
+
+def unpacked(rows: bytes) -> np.ndarray:
+    words = np.frombuffer(rows, np.uint16).reshape(2, -1).astype(np.int32)
+    words[1] += 1 << (TABLE_BITS - 1)
+    return words
+
+
+def _read_labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    marks = _language_words()
+    for batch in batches:
+        read_texts = [read(text, marks) for text in batch["text"]]
+        yield batch.drop(columns="text").assign(language=[x[1] for x in read_texts],
+                                                rows=[packed(x[0]) for x in read_texts])
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts of each class a partition has each word."""
+    seen = np.zeros((2, 1 << TABLE_BITS), np.int64)
+    for batch in batches:
+        for rows, label in zip(batch["rows"], batch["label"]):
+            seen[label, np.unique(unpacked(rows))] += 1
+    at = np.flatnonzero(seen.any(axis=0))
+    yield pd.DataFrame({"word": at, "clean": seen[0, at], "toxic": seen[1, at]})
+
+
+def _untrained(fitted: DataFrame, n_texts: np.ndarray) -> TextClassifier:
+    """A classifier whose embeddings start from the log odds of documents with the word.
 
-    Under max pooling only few words of a text are ever corrected. So the first dimension of the
-    embeddings starts from the log odds of documents with the word, and training goes on from
-    there. Part of the texts is set aside for the thresholds.
+    Under max pooling only few words of a text are ever corrected, so training goes on from there.
     """
     draws = np.random.default_rng(3)
-    order = draws.permutation(len(texts))
-    aside, fitted = np.split(order, [int(len(order) * SHARE_TO_CALIBRATE)])
+    counts = fitted.select("rows", "label").mapInPandas(_count_words, "word int, clean long, toxic long").groupBy(
+        "word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
     seen = np.zeros((2, 1 << TABLE_BITS))
-    for i in fitted:
-        seen[labels[i], np.unique(texts[i])] += 1
-    shares = (np.bincount(labels[fitted], minlength=2) + 1) / (len(fitted) + 2)
+    seen[:, counts["word"].to_numpy(int)] = counts[["clean", "toxic"]].to_numpy(float).T
+    shares = (n_texts + 1) / (n_texts.sum() + 2)
     odds = np.log(seen[1] / shares[1] + 1) - np.log(seen[0] / shares[0] + 1)
     support = seen.sum(axis=0)
     table = draws.normal(0, 0.01, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
@@ -128,41 +174,58 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray) ->
     for weights in filters:
         weights[:, 0] += 1 / len(weights)
     n_outputs = FILTERS * len(WIDTHS)
-    model = TextClassifier(table, filters, np.full(n_outputs, 1 / n_outputs, np.float32), -3.0)
-    for _ in range(max(PASSES, LEAST_STEPS // max(1, len(fitted)))):
-        for i in draws.permutation(fitted):
-            model.learn(texts[i], labels[i])
-    logits = np.array([model.logit(texts[i]) for i in aside])
-    common = _threshold(logits, labels[aside], 0.0, 5)
+    return TextClassifier(table, filters, np.full(n_outputs, 1 / n_outputs, np.float32), -3.0)
+
+
+def _train_share(start: Broadcast, turn: int):
+    """Pass over the texts of one share; return what that changes in the classifier."""
+    def learn(share: pd.DataFrame) -> pd.DataFrame:
+        before = start.value.parameters()
+        model = start.value.changed(before)
+        share = share.sort_values(["rows", "label"])
+        texts, labels = [unpacked(rows) for rows in share["rows"]], share["label"].to_numpy(int)
+        draws = np.random.default_rng([turn, int(share["share"].iloc[0])])
+        for _ in range(max(PASSES, LEAST_STEPS // len(texts)) // ROUNDS):
+            for i in draws.permutation(len(texts)):
+                model.learn(texts[i], labels[i])
+        change = model.parameters() - before
+        at = np.flatnonzero(change)
+        return pd.DataFrame({"place": at, "change": change[at]})
+    return learn
+
+
+def _calibrate(model: TextClassifier, aside: DataFrame) -> None:
+    """Set a threshold for each language from the texts set aside, counted by logits of two digits."""
+    shared = aside.sparkSession.sparkContext.broadcast(model)
+
+    def logits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shared.value.logit(unpacked(rows)) for rows in batch["rows"]]
+            yield pd.DataFrame({"language": batch["language"], "label": batch["label"],
+                                "logit": np.rint(np.clip(found, -100, 100) * 100)})
+
+    found = (aside.select("language", "label", "rows").mapInPandas(logits, "language int, label int, logit int")
+             .groupBy("language", "logit").agg(F.sum(1 - F.col("label")).alias("clean"),
+                                               F.sum("label").alias("toxic")).toPandas())
+    common = _threshold(found, 0.0, 5)
     for language in range(len(_LANGUAGES)):
-        own = languages[aside] == language
-        model.thresholds[language] = _threshold(logits[own], labels[aside][own], common, 20)
-    return model
+        model.thresholds[language] = _threshold(found[found["language"] == language], common, 20)
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray, otherwise: float, least: int) -> float:
+def _threshold(found: pd.DataFrame, otherwise: float, least: int) -> float:
     """The middle of the gap between logits that gives the fewest errors; ``otherwise`` with fewer
     than ``least`` texts of a class."""
-    if not least <= labels.sum() <= len(labels) - least:
+    counts = found.groupby("logit")[["clean", "toxic"]].sum()
+    if counts.sum().min() < least:
         return otherwise
-    order = np.argsort(logits)
-    logits, labels = logits[order], labels[order]
-    errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate(
-        [np.cumsum((1 - labels)[::-1])[::-1], [0]])
+    logits, clean, toxic = counts.index.to_numpy(float) / 100, counts["clean"], counts["toxic"]
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
     best = np.flatnonzero(errors == errors.min())
     edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
     widest = best[np.argmax(edges[best + 1] - edges[best])]
     return float((edges[widest] + edges[widest + 1]) / 2)
 
 
-def _read_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    marks = _language_words()
-    for batch in batches:
-        read_texts = [read(text, marks) for text in batch["text"]]
-        yield pd.DataFrame({"label": batch["label"], "language": [x[1] for x in read_texts],
-                            "rows": [x[0].tobytes() for x in read_texts]})
-
-
 def _scorer(spark: SparkSession, model: TextClassifier):
     """A column function from text bytes to score and language of the text."""
     shared = spark.sparkContext.broadcast(model)
@@ -183,15 +246,26 @@ def _scorer(spark: SparkSession, model: TextClassifier):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> TextClassifier:
-    """Learn from whole texts of a bounded sample of labelled documents."""
-    sample = label_sample(labels, "toxic", FOLDS, HELD_OUT, SAMPLE_PER_CLASS)
-    texts = docs.select("doc_id", text_bytes()).join(
-        F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
-    found = (texts.select("text", "label").mapInPandas(
-        _read_sample, "label int, language int, rows binary").toPandas()
-        .sort_values(["rows", "label"]))
-    return train([np.frombuffer(rows, np.int32).reshape(2, -1) for rows in found["rows"]],
-                 found["label"].to_numpy(int), found["language"].to_numpy(int))
+    """Learn from the whole texts of all labelled documents outside the held-out fold."""
+    known = labelled_ids(labels, "toxic", FOLDS, HELD_OUT)
+    texts = docs.select("doc_id", text_bytes()).join(known, F.col("doc_id") == F.col("labelled_id")).select(
+        "text", "label", F.xxhash64("doc_id", F.lit(1)).alias("draw"),
+        (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(CALIBRATION_FOLDS)) == 0).alias("aside"))
+    found = stored(texts.mapInPandas(
+        _read_labelled, "label int, draw long, aside boolean, language int, rows binary"), "labelled-texts")
+    fitted = found.filter(~F.col("aside"))
+    toxic, n_texts, n_bytes = fitted.agg(F.sum("label"), F.count("*"), F.sum(F.octet_length("rows"))).first()
+    model = _untrained(fitted, np.array([n_texts - (toxic or 0), toxic or 0]))
+    shares = fitted.select("rows", "label", F.pmod("draw", F.lit(1 + (n_bytes or 0) // SHARE_BYTES)).alias("share"))
+    for turn in range(ROUNDS):
+        start = docs.sparkSession.sparkContext.broadcast(model)
+        changes = (shares.groupBy("share").applyInPandas(_train_share(start, turn), "place int, change double")
+                   .groupBy("place").agg(F.avg("change").alias("change")).toPandas())
+        parameters = model.parameters()
+        parameters[changes["place"].to_numpy(int)] += changes["change"].to_numpy(np.float32)
+        model = model.changed(parameters)
+    _calibrate(model, found.filter("aside"))
+    return model
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
