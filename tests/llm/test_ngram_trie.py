@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from usagelens.llm import ngram_lm
@@ -65,3 +66,18 @@ def test_scores_follow_from_counts_of_triples(spark, monkeypatch, part_bytes):
         ws = tokens[row.doc_id]
         expected = sum(math.log10(probability(tuple(ws[max(i - 2, 0):i + 1]))) for i in range(len(ws)))
         assert abs(row.score - expected) <= 0.035 * len(ws)
+
+
+def test_counts_of_a_part_are_merged_from_several_rows(tmp_path):
+    # Made-up counts of one part, as two tasks would send them; the second has no triples.
+    def numbers(kind, *values):
+        return np.array(values, kind).tobytes()
+
+    rows = pa.table({
+        "part": pa.array([3, 3], pa.int32()), "words": [numbers(np.uint64, 5, 9), numbers(np.uint64, 9)],
+        "word_counts": [numbers(np.int64, 1, 2), numbers(np.int64, 4)], "pairs": [numbers(np.uint64, 7 << 32 | 8), b""],
+        "fans": [numbers(np.uint32, 2), b""], "thirds": [numbers(np.uint32, 1, 2), b""],
+        "counts": [numbers(np.uint32, 3, 1), b""]})
+    assert ngram_lm._write_part(str(tmp_path), 100)(rows).to_pylist() == [{"n_words": 2, "n_tokens": 7}]
+    assert np.load(tmp_path / "words-3" / "counts.npy").tolist() == [1, 6]
+    assert np.load(tmp_path / "trie-3" / "thirds.npy").tolist() == [1, 2]

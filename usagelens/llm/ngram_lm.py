@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +65,12 @@ def distinct_triples(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray
     """Sorted distinct triples and the sums of their counts."""
     order = np.lexsort((thirds, pairs))
     pairs, thirds, counts = pairs[order], thirds[order], counts[order]
+    del order
     new = np.ones(len(pairs), bool)
     new[1:] = (pairs[1:] != pairs[:-1]) | (thirds[1:] != thirds[:-1])
     at = np.flatnonzero(new)
-    return pairs[at], thirds[at], np.add.reduceat(counts, at) if len(at) else counts
+    return pairs[at], thirds[at], (
+        np.add.reduceat(counts, at, dtype=np.int64) if len(at) else counts.astype(np.int64))
 
 
 def gathered_texts(texts: Iterator[bytes]) -> Iterator[list[np.ndarray]]:
@@ -89,6 +92,7 @@ def _count(n_parts: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in gathered_texts(text for batch in batches for text in batch["text"]):
             tokens = np.concatenate(texts)
+            texts.clear()
             rows: dict[int, dict[str, bytes]] = {}
             words, word_counts = np.unique(tokens, return_counts=True)
             for part, at in by_part((words % np.uint64(n_parts)).astype(np.int32)):
@@ -102,7 +106,9 @@ def _count(n_parts: int):
                 rows.setdefault(number, {}).update(
                     pairs=found[starts].tobytes(), thirds=third.tobytes(), counts=n.astype(np.uint32).tobytes(),
                     fans=np.diff(np.append(starts, len(found))).astype(np.uint32).tobytes())
-            for number, row in rows.items():
+            del tokens, words, word_counts, within, part, pairs, thirds
+            while rows:
+                number, row = rows.popitem()
                 columns = {name.split()[0]: [row.get(name.split()[0], b"")] for name in COUNTED.split(", ")[1:]}
                 yield pd.DataFrame({"part": [number]} | columns)
     return count
@@ -110,19 +116,23 @@ def _count(n_parts: int):
 
 def _write_part(folder: str, n_bytes: int):
     """Merge the counts of one part, and write its words and its trie."""
-    def write(rows: pd.DataFrame) -> pd.DataFrame:
+    def write(rows: pa.Table) -> pa.Table:
         def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[name]), kind)
+            """The numbers of all rows, read in place and copied once."""
+            return np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in rows[name] if len(value.as_buffer())]
+                                  or [np.empty(0, kind)])
 
-        part = int(rows["part"].iloc[0])
+        part = rows["part"][0].as_py()
         words, place = np.unique(column("words", np.uint64), return_inverse=True)
         counts = np.zeros(len(words), np.int64)
         np.add.at(counts, place, column("word_counts", np.int64))
         save(f"{folder}/words-{part}", {"words": words, "counts": counts})
+        totals = pa.table({"n_words": [len(words)], "n_tokens": [int(counts.sum())]})
+        del words, place, counts
         triples = distinct_triples(np.repeat(column("pairs", np.uint64), column("fans", np.uint32)),
-                                   column("thirds", np.uint32), column("counts", np.uint32).astype(np.int64))
+                                   column("thirds", np.uint32), column("counts", np.uint32))
         TriePart.of(*triples, n_bytes, AFTER_TWO).save(f"{folder}/trie-{part}")
-        return pd.DataFrame({"n_words": [len(words)], "n_tokens": [int(counts.sum())]})
+        return totals
     return write
 
 
@@ -195,7 +205,7 @@ def train(docs: DataFrame) -> LanguageModel:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = 1 + n_bytes // PART_BYTES
     folder = shared_mount(docs.sparkSession, "ngrams")
-    parts = texts.mapInPandas(_count(n_parts), COUNTED).groupBy("part").applyInPandas(
+    parts = texts.mapInPandas(_count(n_parts), COUNTED).groupBy("part").applyInArrow(
         _write_part(folder, n_bytes), "n_words long, n_tokens long")
     n_words, n_tokens = parts.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     return LanguageModel(folder, n_parts, n_bytes, n_tokens or 0, n_words or 0)
