@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from usagelens.sources import csv_feeds
 from usagelens.schemas import ACTIVITY_FEED, CREDIT_FEED
 from usagelens.sources.csv_feeds import list_feed_files, read_feed
 from usagelens.streaming.ingest import ingest_feed, ingest_new_files, read_feed_table, reload_days
@@ -172,3 +173,15 @@ def test_large_files_give_the_same_rows(spark, tmp_path, monkeypatch):
     whole = sorted(map(str, read_feed(spark, [root], ACTIVITY_FEED).collect()))
     monkeypatch.setattr("usagelens.sources.csv_feeds.WHOLE_FILE_BYTES", 0)
     assert sorted(map(str, read_feed(spark, [root], ACTIVITY_FEED).collect())) == whole
+
+
+def test_headers_of_few_small_files_take_few_tasks(spark, tmp_path):
+    # A made-up report file.
+    folder = tmp_path / ACTIVITY_FEED / "us-east-1/2026/01/14/00"
+    folder.mkdir(parents=True)
+    (folder / "IDE_activity_1.csv").write_text("date,userid\n01-14-2026,u1\n")
+    texts = [csv_feeds._texts(spark, [str(tmp_path)], whole) for whole in (False, True)]
+    headers = csv_feeds._headers(*texts, ACTIVITY_FEED).persist()
+    assert [row.header for row in headers.collect()] == ["date,userid"]
+    assert headers.rdd.getNumPartitions() <= 2
+    headers.unpersist()
