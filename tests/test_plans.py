@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_folder
 from tests.test_against_sql import CASES
-from usagelens.plans import views
+from usagelens.plans import files, views
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -40,3 +40,13 @@ def test_scan_reads_only_needed_columns(spark):
 def test_column_drift_reads_the_feeds_once(spark):
     run, _ = CASES["column_drift"]
     assert "FileScan" not in _plan(run(spark, data_folder("sf0.001")))
+
+
+def test_repeated_lines_meet_before_they_are_counted(spark):
+    # Counting lines where they are read would hold a whole input split in memory.
+    rows = spark.createDataFrame([("a", None, 1), ("a", None, 1), ("b", "x", 2)],
+                                 "file_path string, userid string, chat_aicodelines long")
+    found = files.repeated_rows(rows, rows.drop("chat_aicodelines"))
+    steps = [line for line in _plan(found).splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert "REPARTITION_BY_NUM" in steps[-1]
+    assert sorted(r.extra_rows for r in found.collect()) == [1, 1]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.functions import activity_date, clean_id, credit_date
+from usagelens.operators.sizing import task_count
 from usagelens.plans.views import LIVE_ACTIVITY_SQL, LIVE_CREDITS_SQL
 from usagelens.schemas import ACTIVITY_FEED, CREDIT_FEED
 from usagelens.session import scratch_folder
@@ -236,12 +237,15 @@ def repeated_rows(activity: DataFrame, credits: DataFrame) -> DataFrame:
     """Files with exactly repeated lines, and what the repeats add to the totals.
 
     A line that occurs three times adds two. The report removes nothing, as repeats may be genuine.
+    Equal lines are brought together before they are counted: nearly all lines differ, so counting
+    them first where they are read would only hold a whole input split in memory.
     """
     def repeats(rows: DataFrame, feed: str, **measures: str) -> DataFrame:
         again = F.col("times") - 1
         extra = [F.sum(F.coalesce(F.col(name), F.lit(0)) * again) if name in rows.columns else F.max(F.lit(None))
                  for name in measures]
-        return (rows.groupBy(*rows.columns).agg(F.count("*").alias("times"))
+        together = rows.repartition(task_count(rows), *rows.columns)
+        return (together.groupBy(*rows.columns).agg(F.count("*").alias("times"))
                 .groupBy(F.lit(feed).alias("feed"), "file_path")
                 .agg(F.sum("times").alias("rows"), F.sum(again).alias("extra_rows"),
                      *[column.cast(kind).alias(f"extra_{name}") for column, (name, kind) in zip(extra, measures.items())])
