@@ -185,3 +185,21 @@ def test_headers_of_few_small_files_take_few_tasks(spark, tmp_path):
     assert [row.header for row in headers.collect()] == ["date,userid"]
     assert headers.rdd.getNumPartitions() <= 2
     headers.unpersist()
+
+
+def test_paths_are_taken_apart_once_a_file(spark, tmp_path):
+    root = str(tmp_path / "root")
+    _activity_files(root)
+    opened = csv_feeds.open_feed(spark, [root], ACTIVITY_FEED)
+    plan = opened.rows._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract" not in plan.split("FileScan")[0]
+    opened.release()
+
+
+def test_lines_with_and_without_quotes_give_the_same_fields(spark):
+    # Made-up lines.
+    lines = spark.createDataFrame([("a,, b ,,",), ('"a",""," b ",,',), ("a",), ('"a"',)], "value string")
+    read = csv_feeds._csv_fields(lines, 5).selectExpr(
+        *[f"nullif(get(fields, {i}), '') AS c{i}" for i in range(5)]).collect()
+    assert read[0] == read[1] == ("a", None, " b ", None, None)
+    assert read[2] == read[3] == ("a", None, None, None, None)
