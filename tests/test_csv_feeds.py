@@ -203,3 +203,24 @@ def test_lines_with_and_without_quotes_give_the_same_fields(spark):
         *[f"nullif(get(fields, {i}), '') AS c{i}" for i in range(5)]).collect()
     assert read[0] == read[1] == ("a", None, " b ", None, None)
     assert read[2] == read[3] == ("a", None, None, None, None)
+
+
+def test_line_ends_and_repeated_headers_in_small_and_large_files(spark, tmp_path, monkeypatch):
+    # A made-up report file with a byte order mark, every kind of line end and its header twice.
+    folder = tmp_path / ACTIVITY_FEED / "us-east-1/2026/01/14/00"
+    folder.mkdir(parents=True)
+    (folder / "IDE_activity_1.csv").write_bytes(
+        b"\xef\xbb\xbfdate,userid\r\n01-14-2026,u1\r\n\r\n01-14-2026,u2\ndate,userid\n01-14-2026, u3 ")
+    for size in (csv_feeds.WHOLE_FILE_BYTES, 0):
+        monkeypatch.setattr("usagelens.sources.csv_feeds.WHOLE_FILE_BYTES", size)
+        rows = read_feed(spark, [str(tmp_path)], ACTIVITY_FEED).select("date", "userid").collect()
+        assert sorted(map(tuple, rows)) == [("01-14-2026", " u3 "), ("01-14-2026", "u1"), ("01-14-2026", "u2")]
+
+
+def test_small_files_are_joined_to_their_headers_before_they_are_cut_into_lines(spark, tmp_path):
+    root = str(tmp_path / "root")
+    _activity_files(root)
+    opened = csv_feeds.open_feed(spark, [root], ACTIVITY_FEED)
+    plan = opened.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan.split("Generate explode")[1]
+    opened.release()
