@@ -4,7 +4,7 @@ import datetime as dt
 
 from usagelens.operators.joins import with_usernames
 from usagelens.operators.versions import live_rows
-from usagelens.plans.identity import build_mapping, mapping_diff, resolve_names, clean_ids, user_ids
+from usagelens.plans.identity import build_mapping, mapping_diff, resolve_names, clean_ids, stored_ids, user_ids
 
 T1, T2 = dt.datetime(2026, 1, 2, 3), dt.datetime(2026, 1, 5, 3)
 
@@ -48,3 +48,10 @@ def test_mapping_diff_reports_changes_only(spark):
     out = {r.userid: (r.change, r.old_username, r.new_username)
            for r in mapping_diff(saved, fresh).collect()}
     assert out == {"b": ("renamed", "Bo", "Bob"), "d": ("added", None, "Di")}
+
+
+def test_ids_are_stored_once_each_before_they_are_cleaned(spark):
+    feed = spark.createDataFrame([(i,) for i in FEED_IDS * 3], "userid string")
+    stored = stored_ids(feed, "ids")
+    assert sorted(map(str, [row.userid for row in stored.collect()])) == sorted(map(str, FEED_IDS))
+    assert "LogicalRDD" not in clean_ids(stored)._jdf.queryExecution().optimizedPlan().toString()
